@@ -176,8 +176,12 @@ class CategoricalModel:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Append cuisine_index and name_index (exact match; an unseen or NULL
         value gets the dropped last index, so it adds no 1 to the features)."""
-        out = feat.apply_dictionary(rows, self.cuisine_dictionary, "cuisine", "cuisine_index", "last")
-        out = feat.apply_dictionary(out, self.name_dictionary, "name", "name_index", "last")
+        out = feat.apply_dictionary(
+            rows, self.cuisine_dictionary, "cuisine", "cuisine_index", "last", n_labels=self.n_cuisines
+        )
+        out = feat.apply_dictionary(
+            out, self.name_dictionary, "name", "name_index", "last", n_labels=self.n_names
+        )
         return out
 
     def transform(self, rows: DataFrame) -> DataFrame:

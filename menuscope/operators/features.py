@@ -74,6 +74,7 @@ def apply_dictionary(
     index_col: str,
     unseen: str = "keep",
     label: str | None = None,
+    n_labels=None,
 ) -> DataFrame:
     """Append ``index_col`` looked up from ``dictionary`` (exact label match).
 
@@ -81,11 +82,16 @@ def apply_dictionary(
     extra index equal to the label count; ``"last"`` - the last label's index
     (label count - 1), whose dropped one-hot vector is all zeros, so the value
     adds nothing to the features; ``"null"`` - NULL; ``"error"`` - the job
-    fails, as ``StringIndexer`` does by default.
+    fails, as ``StringIndexer`` does by default. ``n_labels`` is the
+    dictionary size when already known (required for streaming input);
+    otherwise it is a scalar subquery.
     """
     label = label or col
     lookup = dictionary.select(F.col(label).alias("_label"), F.col("index").alias("_index"))
-    n_labels = dictionary.agg(F.count(F.lit(1))).scalar()
+    if n_labels is None:
+        n_labels = dictionary.agg(F.count(F.lit(1))).scalar()
+    elif isinstance(n_labels, int):
+        n_labels = F.lit(n_labels)
     joined = df.join(lookup, F.col(col) == F.col("_label"), "left")
     idx = F.col("_index")
     if unseen == "keep":

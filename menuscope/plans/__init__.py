@@ -14,5 +14,10 @@ from importlib import resources
 def reference_sql(name: str) -> str | None:
     """The reference SQL of job ``name`` (DuckDB dialect, over the raw tables
     registered under their own names), or None when the job has none."""
-    f = resources.files(__name__).joinpath("sql", f"{name}.sql")
-    return f.read_text() if f.is_file() else None
+    for f in (
+        resources.files(__name__).joinpath("sql", f"{name}.sql"),
+        resources.files("menuscope.streaming").joinpath(f"{name}.sql"),
+    ):
+        if f.is_file():
+            return f.read_text()
+    return None

@@ -240,6 +240,11 @@ def _categorical_run(spark: SparkSession, tables_dir: str) -> tuple[cl.Categoric
     return model, store.write_table(labelled, spark, "categorical_labels")
 
 
+def train_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the categorical segmentation; returns its labelled rows."""
+    return _categorical_run(spark, tables_dir)[1]
+
+
 def cluster_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment listing-cuisine rows by cuisine and name; also record the mean
     silhouette of the run."""

@@ -20,10 +20,13 @@ from menuscope.sources.tables import RAW_LISTING_COLUMNS
 
 
 def latest_per_key(df: DataFrame, key: str, order=("scraped_at", "landed_at")) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple."""
+    """One row per ``key``: the row with the greatest ``order`` tuple. The
+    remaining columns extend the ordering, so even rows tied on ``order`` merge
+    to the same winner whatever the batch order (NULL ranks lowest)."""
     cols = [c for c in df.columns]
     rec = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[F.col(c) for c in order])
+    rest = [c for c in cols if c not in order and c != key]
+    ordering = F.struct(*[F.col(c) for c in (*order, *rest)])
     return df.groupBy(key).agg(F.max_by(rec, ordering).alias("_r")).select("_r.*").select(*cols)
 
 

@@ -40,8 +40,16 @@ NUMERIC_INPUTS = ("location", "price", "rating")
 SCALINGS = ("none", "standard", "l1", "standard_l1")
 
 
-def kmeans(k: int, features_col: str, seed: int = DEFAULT_SEED, max_iter: int = 40) -> KMeans:
-    """Euclidean k-means trained on weighted distinct feature rows."""
+def kmeans(
+    k: int, features_col: str, seed: int = DEFAULT_SEED, max_iter: int = 40, init_mode: str = "k-means||"
+) -> KMeans:
+    """Euclidean k-means trained on weighted distinct feature rows.
+
+    ``init_mode="random"`` starts from k distinct training rows. For wide
+    one-hot features it avoids the k-means|| candidate pass, whose dense
+    candidate centres cost k x width each, and it gives every cluster a
+    member at the start.
+    """
     return KMeans(
         k=k,
         featuresCol=features_col,
@@ -49,6 +57,7 @@ def kmeans(k: int, features_col: str, seed: int = DEFAULT_SEED, max_iter: int =
         weightCol=WEIGHT,
         seed=seed,
         maxIter=max_iter,
+        initMode=init_mode,
     )
 
 
@@ -205,7 +214,7 @@ def categorical_stages(k: int, seed: int = DEFAULT_SEED) -> Pipeline:
                 inputCols=["_ci", "_ni"], outputCols=["cuisine_vec", "name_vec"], dropLast=True
             ),
             VectorAssembler(inputCols=["cuisine_vec", "name_vec"], outputCol="features"),
-            kmeans(k, "features", seed),
+            kmeans(k, "features", seed, init_mode="random"),
         ]
     )
 

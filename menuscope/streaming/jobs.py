@@ -96,8 +96,10 @@ def daily_location_counts_stream(
     A row that lands more than 48 hours after it was scraped is late: it is
     written to a late-rows table and not counted. The count state of a day is
     dropped once the event-time watermark (latest scrape time seen minus 48
-    hours) passes the day's end; with rows arriving in landing order, no row
-    that is on time can fall behind that watermark.
+    hours) passes the day's end. Files are read oldest first, so when they
+    land in landing-time order no row that is on time can fall behind that
+    watermark, and the counts are exact; rows of files landed out of order
+    may be dropped by the watermark.
     """
     loc = _location(spark, "daily_location_counts", source_dir, pattern)
     raw = read_stream(spark, source_dir, pattern, max_files_per_trigger)

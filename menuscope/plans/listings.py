@@ -141,3 +141,23 @@ def cuisine_counts_by_location(spark: SparkSession, tables_dir: str) -> DataFram
 
 def name_suffix_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unnest.name_suffix_listings(listings_raw(spark, tables_dir), FOCUS_NAME_SUFFIX)
+
+
+LATE_AFTER_HOURS = 48
+
+
+def late_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that landed more than 48 hours after they were scraped, with
+    the delay in hours: the rows a daily count closed 48 hours after each day
+    would miss."""
+    raw = listings_raw(spark, tables_dir)
+    delay = (F.unix_micros("landed_at") - F.unix_micros("scraped_at")) / 3_600_000_000
+    return raw.where(
+        F.col("landed_at") > F.col("scraped_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    ).withColumn("delay_hours", delay)
+
+
+def price_rating_crosstab_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean listings cross-tabulated as a wide table: one row per price, one
+    column per rating (string order), empty cells 0."""
+    return profiling.crosstab_wide(load_clean(spark, tables_dir), "price", "rating")

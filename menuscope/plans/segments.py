@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from menuscope.operators import clustering as cl
 from menuscope.operators import features as feat
 from menuscope.operators import reports, similarity, unnest
+from menuscope.operators.silhouette import one_hot_silhouette
 from menuscope.operators.cleaning import clean_listings
 from menuscope.sources import store
 from menuscope.sources.tables import listings_raw, score_requests, similarity_probes
@@ -254,11 +255,10 @@ def cluster_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_silhouette(spark: SparkSession, model: cl.CategoricalModel, name: str) -> DataFrame:
+    """Exact mean silhouette of the run, computed from the written labelled
+    table's active one-hot positions (no dense feature-width vectors)."""
     labelled = store.read_stored_table(spark, "categorical_labels")
-    with_features = model.transform(labelled.select("name", "cuisine"))
-    value = cl.silhouette(with_features)
-    df = spark.createDataFrame([(value,)], "silhouette double")
-    return store.write_table(df, spark, name)
+    return store.write_table(one_hot_silhouette(labelled, "cuisine_pos", "name_pos"), spark, name)
 
 
 def categorical_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:

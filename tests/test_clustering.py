@@ -110,3 +110,42 @@ def test_silhouette_of_one_cluster_is_none(spark):
 
     df = blobs(spark).withColumn("prediction", F.lit(0))
     assert cl.silhouette(df) is None
+
+
+def test_one_hot_silhouette_matches_brute_force(spark):
+    from menuscope.operators.silhouette import one_hot_silhouette
+
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(120):
+        c = rnd.choice([0, 1, 2, None])
+        n = rnd.choice([3, 4, 5, 6, 7, None])
+        rows.append((c, n, rnd.randrange(4)))
+    rows.append((0, 3, 9))  # a cluster of one row
+    df = spark.createDataFrame(rows, "c int, n int, p int")
+    got = one_hot_silhouette(df, "c", "n", "p").first()[0]
+    X = np.zeros((len(rows), 8))
+    for i, (c, n, _) in enumerate(rows):
+        if c is not None:
+            X[i, c] = 1
+        if n is not None:
+            X[i, n] = 1
+    y = np.array([r[2] for r in rows])
+    D = ((X[:, None] - X[None]) ** 2).sum(-1)
+    s = []
+    for i in range(len(rows)):
+        own = y == y[i]
+        if own.sum() == 1:
+            s.append(0.0)
+            continue
+        a = D[i, own].sum() / (own.sum() - 1)
+        b = min(D[i, y == g].mean() for g in set(y.tolist()) if g != y[i])
+        s.append(0.0 if a == b else (b - a) / max(a, b))
+    assert abs(got - float(np.mean(s))) < 1e-9
+
+
+def test_one_hot_silhouette_single_cluster_is_null(spark):
+    from menuscope.operators.silhouette import one_hot_silhouette
+
+    df = spark.createDataFrame([(0, 1, 0), (1, None, 0)], "c int, n int, p int")
+    assert one_hot_silhouette(df, "c", "n", "p").first()[0] is None

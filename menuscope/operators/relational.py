@@ -1,0 +1,87 @@
+"""Small relational helpers with column names as parameters.
+
+They are thin on purpose: each is the DataFrame call a Spark user would
+write, named for the step it performs in listing analyses, so jobs read as
+a sequence of steps and Catalyst still sees one declarative plan (filters
+merge and reach the scan, projections collapse, LIKE patterns become
+``contains`` / ``endsWith``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns, including header names with spaces ('Price for 2')."""
+    return df.withColumnsRenamed(mapping)
+
+
+def select_columns(df: DataFrame, cols) -> DataFrame:
+    """Keep the listed columns; duplicate rows stay."""
+    return df.select(*cols)
+
+
+def drop_columns(df: DataFrame, cols) -> DataFrame:
+    """Remove columns; absent names are ignored."""
+    return df.drop(*cols)
+
+
+def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add or replace computed columns."""
+    return df.withColumns(exprs)
+
+
+def select_expr(df: DataFrame, exprs) -> DataFrame:
+    """Project from SQL expression strings."""
+    return df.selectExpr(*exprs)
+
+
+def filter_sql(df: DataFrame, predicate: str) -> DataFrame:
+    """Filter by a SQL predicate string."""
+    return df.where(predicate)
+
+
+def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows where ``col`` equals ``value`` (NULL never matches)."""
+    return df.where(F.col(col) == F.lit(value))
+
+
+def filter_sentinel(df: DataFrame, col: str, sentinel: str = "Invalid") -> DataFrame:
+    """Drop rows equal to a sentinel; NULL rows go too, as with ``!=`` in SQL."""
+    return df.where(F.col(col) != F.lit(sentinel))
+
+
+def filter_like_contains(df: DataFrame, col: str, part: str) -> DataFrame:
+    """Case-sensitive substring match on the untrimmed text."""
+    return df.where(F.col(col).contains(part))
+
+
+def filter_like_suffix(df: DataFrame, col: str, suffix: str) -> DataFrame:
+    """Case-sensitive suffix match on the untrimmed text."""
+    return df.where(F.col(col).endswith(suffix))
+
+
+def filter_conjunction(df: DataFrame, predicates) -> DataFrame:
+    """AND of several predicates (Columns or SQL strings)."""
+    out = df
+    for p in predicates:
+        out = out.where(p)
+    return out
+
+
+def sort_descending(df: DataFrame, col: str) -> DataFrame:
+    """Sort by ``col`` descending, NULLs last."""
+    return df.orderBy(F.desc_nulls_last(col))
+
+
+def sort_ascending(df: DataFrame, col: str) -> DataFrame:
+    """Sort by ``col`` ascending, NULLs first."""
+    return df.orderBy(F.asc_nulls_first(col))
+
+
+def sort_numeric_labels(df: DataFrame, col: str) -> DataFrame:
+    """Sort string labels by their numeric value ('15.0' after '2.1');
+    labels that are not numbers sort last."""
+    return df.orderBy(F.col(col).try_cast("double").asc_nulls_last(), F.col(col))

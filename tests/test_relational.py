@@ -1,0 +1,37 @@
+import os
+
+from pyspark.sql import functions as F
+
+from menuscope.operators import relational as rel
+from menuscope.sources import scraped_csv, store
+
+
+def test_helpers(spark):
+    df = spark.createDataFrame(
+        [("A Kitchen", " Bazaar", "Biryani, Cafe", "15.0"), ("B", "Bazaar", "Cafe", "2.1"), (None, None, None, "x")],
+        "`Name of Restaurant` string, location string, cuisine string, r string",
+    )
+    df = rel.rename_columns(df, {"Name of Restaurant": "name"})
+    assert rel.filter_like_contains(df, "cuisine", "Biry").count() == 1
+    assert rel.filter_like_suffix(df, "name", "Kitchen").count() == 1
+    assert rel.filter_equals(df, "location", "Bazaar").count() == 1
+    assert rel.filter_sentinel(df, "location", "Bazaar").count() == 1
+    assert rel.filter_conjunction(df, [F.col("cuisine").contains("Cafe"), "trim(location) = 'Bazaar'"]).count() == 2
+    assert [r.r for r in rel.sort_numeric_labels(df, "r").collect()] == ["2.1", "15.0", "x"]
+    assert rel.select_expr(df, ["upper(name) AS n"]).columns == ["n"]
+    assert rel.drop_columns(df, ["nope", "r"]).columns == ["name", "location", "cuisine"]
+
+
+def test_csv_round_trip_with_quoted_newlines(spark):
+    """Made-up rows: a newline inside quotes and doubled quotes."""
+    folder = store.table_location(spark, "csv_round_trip")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, "data.csv")
+    with open(path, "w") as f:
+        f.write('id,name\n1,"two\nlines"\n2,"say ""hi"""\n')
+    good = scraped_csv.csv_scan(spark, path)
+    rows = sorted(tuple(r) for r in good.collect())
+    assert rows == [(1, "two\nlines"), (2, 'say "hi"')]
+    assert scraped_csv.csv_scan(spark, path, multi_line=False).count() == 3
+    schema = [tuple(r) for r in scraped_csv.inferred_schema(good).collect()]
+    assert schema == [(1, "id", "int"), (2, "name", "string")]

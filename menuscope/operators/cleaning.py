@@ -81,31 +81,33 @@ def votes_as_integer(raw: DataFrame) -> DataFrame:
 def numeric_field_audit(raw: DataFrame, fields=("price", "rating", "votes")) -> DataFrame:
     """Counts of missing, sentinel, NaN, unparsable and valid values per field.
 
-    One pass over the table: a single global aggregate computes all counters
-    for all fields (partial aggregation on every task, one tiny merge), and
-    the result is unpivoted to one row per field.
+    Each field's category is computed once per row in a projection (one
+    pattern strip per value); a single global aggregate then counts all
+    categories of all fields (partial aggregation on every task, one tiny
+    merge), and the result is unpivoted to one row per field.
     """
-    aggs = []
+    categories = []
     for f in fields:
         t = strip_white_space(f)
-        is_null = F.col(f).isNull()
-        sentinel = t == F.lit(SENTINEL)
-        nan = t == F.lit("NaN")
         if f == "votes":
             valid = is_decimal(t, exponent=False) & fits_int32(t)
         else:
             valid = is_decimal(t)
-        category = (
-            F.when(is_null, "nulls")
-            .when(sentinel, "sentinel")
-            .when(nan, "nan")
+        categories.append(
+            F.when(F.col(f).isNull(), "nulls")
+            .when(t == F.lit(SENTINEL), "sentinel")
+            .when(t == F.lit("NaN"), "nan")
             .when(valid, "valid")
             .otherwise("unparsable")
+            .alias(f)
         )
+    per_row = raw.select(*categories)
+    aggs = []
+    for f in fields:
         aggs.append(F.count(F.lit(1)).alias(f"{f}__rows"))
         for cat in ("nulls", "sentinel", "nan", "unparsable", "valid"):
-            aggs.append(F.count(F.when(category == cat, 1)).alias(f"{f}__{cat}"))
-    wide = raw.agg(*aggs)
+            aggs.append(F.count(F.when(F.col(f) == cat, 1)).alias(f"{f}__{cat}"))
+    wide = per_row.agg(*aggs)
     stacked = F.explode(
         F.array(
             *[

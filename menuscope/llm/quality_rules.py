@@ -29,7 +29,7 @@ MAX_REPEATED_PERCENT = 50
 BUCKETS = 1 << 15
 MIN_RATIO = -0.35
 MAX_TRUSTED = 50_000
-SMOOTHING = 1.0
+SMOOTHING = 5.0
 
 _FACTS = "_quality_facts"
 _TOKEN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
@@ -112,6 +112,8 @@ def fit_ratio(
 ) -> list[float]:
     """Log ratio of trusted to raw probability for each bucket.
 
+    A bucket's trusted count is compared with the count it would have by its share of
+    the raw corpus, both smoothed, so n-grams too rare to tell weigh next to nothing.
     The raw counts cover every document. The trusted counts come from at most
     ``max_trusted`` labelled documents, whose ids are small enough to broadcast.
     """
@@ -124,15 +126,13 @@ def fit_ratio(
         .count()
         .collect()
     )
-    raw, good = [SMOOTHING] * buckets, [SMOOTHING] * buckets
+    raw, good = [0] * buckets, [0] * buckets
     for row in counts:
         raw[row.bucket] += row["count"]
         if row.good:
             good[row.bucket] += row["count"]
-    if sum(good) == SMOOTHING * buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(raw)) - math.log(sum(good))
-    return [math.log(g) - math.log(r) + shift for g, r in zip(good, raw, strict=True)]
+    share = sum(good) / max(1, sum(raw))
+    return [math.log((g + SMOOTHING) / (r * share + SMOOTHING)) for g, r in zip(good, raw, strict=True)]
 
 
 def likelihood_ratio(text: Column, weights: list[float]) -> Column:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from menuscope.operators import cleaning, history
 from menuscope.operators import clustering as cl
 from menuscope.functions.text import trim_spaces
 from menuscope.sources import scraped_csv, store
-from menuscope.sources.tables import LISTINGS_RAW, SCORE_REQUESTS, SCRAPE_FILES
+from menuscope.sources.tables import LISTINGS_RAW, SCORE_REQUESTS, SCRAPE_FILES, table_path
 
 LATE_AFTER = "48 hours"
 
@@ -47,14 +44,14 @@ def _batch_writer(path: str):
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """All batches written under ``path``; an empty table before the first one."""
+    if not store.is_folder(spark, path):
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.parquet(path)
 
 
 def _location(spark: SparkSession, name: str, source_dir: str, pattern: str) -> str:
-    return store.stream_location(spark, name, os.path.join(source_dir, pattern))
+    return store.stream_location(spark, name, source_dir, pattern)
 
 
 # --- jobs -------------------------------------------------------------------------
@@ -93,40 +90,44 @@ def daily_location_counts_stream(
 ) -> DataFrame:
     """Scrapes per (trimmed locality, UTC scrape day).
 
-    A row that lands more than 48 hours after it was scraped is late: it is
-    written to a late-rows table and not counted. The count state of a day is
-    dropped once the event-time watermark (latest scrape time seen minus 48
-    hours) passes the day's end. Files are read oldest first, so when they
-    land in landing-time order no row that is on time can fall behind that
-    watermark, and the counts are exact; rows of files landed out of order
-    may be dropped by the watermark.
+    A row that lands more than 48 hours after it was scraped is late: it goes to a
+    late-rows table and is not counted. That depends on the row's own two times alone,
+    so files may be read in any order: every batch writes its counts under its batch
+    id, and the counts of a day are the sum over batches.
     """
     loc = _location(spark, "daily_location_counts", source_dir, pattern)
     raw = read_stream(spark, source_dir, pattern, max_files_per_trigger)
-    is_late = F.col("landed_at") > F.col("scraped_at") + F.expr(f"INTERVAL {LATE_AFTER}")
-    late = raw.where(is_late)
-    run_available(
-        late.writeStream.format("parquet").option("path", f"{loc}/late").outputMode("append"),
-        f"{loc}/late_checkpoint",
-    )
-    on_time = raw.where(~is_late).withWatermark("scraped_at", LATE_AFTER)
-    daily = on_time.groupBy(
-        F.window("scraped_at", "1 day").alias("w"), trim_spaces("location").alias("location")
-    ).agg(F.count(F.lit(1)).alias("count"))
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int"))
-    daily = daily.select("location", day.alias("day"), "count")
-    run_available(
-        daily.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{loc}/updates")),
-        f"{loc}/checkpoint",
-    )
+    is_late = F.coalesce(F.col("landed_at") > F.col("scraped_at") + F.expr(f"INTERVAL {LATE_AFTER}"), F.lit(False))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("scraped_at") / 86_400_000_000).cast("int"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where(~is_late).groupBy(trim_spaces("location").alias("location"), day.alias("day"))
+        for name, table in (
+            ("late", batch.where(is_late)),
+            ("updates", counts.agg(F.count(F.lit(1)).alias("count"))),
+            ("clock", batch.agg(F.max("landed_at").alias("landed_at"))),
+        ):
+            table.write.mode("overwrite").parquet(f"{loc}/{name}/batch_id={batch_id}")
+
+    run_available(raw.writeStream.foreachBatch(write_batch), f"{loc}/checkpoint")
     updates = _read_batches(spark, f"{loc}/updates", "location string, day date, count bigint")
-    return updates.groupBy("location", "day").agg(F.max_by("count", "batch_id").alias("count"))
+    return updates.groupBy("location", "day").agg(F.sum("count").alias("count"))
+
+
+def closed_days(spark: SparkSession, source_dir: str, pattern: str = "*.parquet") -> DataFrame:
+    """The counted days, and whether each is closed: rows have landed 48 hours after its
+    end, so no row that lands from now on can count toward it."""
+    loc = _location(spark, "daily_location_counts", source_dir, pattern)
+    now = _read_batches(spark, f"{loc}/clock", "landed_at timestamp").agg(F.max("landed_at")).scalar()
+    days = _read_batches(spark, f"{loc}/updates", "location string, day date, count bigint").select("day").distinct()
+    end = F.timestamp_micros((F.unix_date("day") + 1).cast("bigint") * 86_400_000_000)
+    return days.withColumn("closed", end + F.expr(f"INTERVAL {LATE_AFTER}") <= now)
 
 
 def late_rows(spark: SparkSession, source_dir: str, pattern: str = "*.parquet") -> DataFrame:
     """The late rows set aside by ``daily_location_counts_stream``."""
     loc = _location(spark, "daily_location_counts", source_dir, pattern)
-    return spark.read.parquet(f"{loc}/late")
+    return spark.read.parquet(f"{loc}/late").drop("batch_id")
 
 
 def current_listings_stream(
@@ -134,22 +135,21 @@ def current_listings_stream(
 ) -> DataFrame:
     """Current record per url, merged from the scrape stream.
 
-    Each batch is reduced to its latest row per url and written under its
-    batch id; the current table merges those with the same rule (latest
-    scrape, then latest landing), which is order-free and idempotent, so
-    late and repeated rows are handled and replays change nothing.
+    Each batch is merged into the table the batch before it left, and the result is
+    written under the batch's id. The rule (latest scrape, then latest landing) is
+    order-free and idempotent, so late and repeated rows are handled and a replayed
+    batch changes nothing.
     """
     loc = _location(spark, "current_listings", source_dir, pattern)
     raw = read_stream(spark, source_dir, pattern, max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        history.current_listings(batch).write.mode("overwrite").parquet(
-            f"{loc}/changes/batch_id={batch_id}"
-        )
+        done = [int(b) for b in store.children(spark, f"{loc}/current") if int(b) < batch_id]
+        stored = [spark.read.parquet(f"{loc}/current/{max(done)}")] if done else []
+        history.merge_batches([*stored, batch]).write.mode("overwrite").parquet(f"{loc}/current/{batch_id}")
 
     run_available(raw.writeStream.foreachBatch(merge_batch), f"{loc}/checkpoint")
-    changes = spark.read.parquet(f"{loc}/changes").drop("batch_id")
-    return store.write_table(history.current_listings(changes), spark, "stream_current_listings")
+    return spark.read.parquet(f"{loc}/current/{max(map(int, store.children(spark, f'{loc}/current')))}")
 
 
 def ingest_files_stream(
@@ -193,35 +193,42 @@ def score_requests_stream(
 # --- the same jobs over a folder holding one Parquet dataset per table ------------------
 
 
-def _single(name: str) -> str:
-    return f"{name}.parquet"
+def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table: its own folder, or its single file."""
+    path = table_path(tables_dir, name)
+    return (path, "*.parquet") if store.is_folder(spark, path) else (tables_dir, f"{name}.parquet")
 
 
 def stream_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_listings_stream(spark, tables_dir, _single(LISTINGS_RAW))
+    return clean_listings_stream(spark, *_source(spark, tables_dir, LISTINGS_RAW))
 
 
 def stream_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return location_counts_stream(spark, tables_dir, _single(LISTINGS_RAW))
+    return location_counts_stream(spark, *_source(spark, tables_dir, LISTINGS_RAW))
 
 
 def stream_daily_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_location_counts_stream(spark, tables_dir, _single(LISTINGS_RAW))
+    return daily_location_counts_stream(spark, *_source(spark, tables_dir, LISTINGS_RAW))
 
 
 def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_listings_stream(spark, tables_dir, _single(LISTINGS_RAW))
+    return current_listings_stream(spark, *_source(spark, tables_dir, LISTINGS_RAW))
 
 
 def stream_ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_files_stream(spark, tables_dir, _single(SCRAPE_FILES))
+    return ingest_files_stream(spark, *_source(spark, tables_dir, SCRAPE_FILES))
 
 
 def stream_score_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save the categorical segmentation, load it once, and score the
-    request stream against it."""
+    """Score the request stream against one categorical segmentation. The first start
+    trains it; later starts of the same stream use the model that start has chosen."""
     from menuscope.plans import segments
 
-    segments.train_categorical(spark, tables_dir)
-    model = cl.CategoricalModel.load(spark, store.model_location(spark, "categorical"))
-    return score_requests_stream(spark, model, tables_dir, _single(SCORE_REQUESTS))
+    source = _source(spark, tables_dir, SCORE_REQUESTS)
+    chosen = f"{_location(spark, 'score_requests', *source)}/model"
+    if not store.is_folder(spark, chosen):
+        segments.train_categorical(spark, tables_dir)
+        path = store.current_version(spark, "models", "categorical")
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.parquet(chosen)
+    model = cl.CategoricalModel.load(spark, spark.read.parquet(chosen).first().path)
+    return score_requests_stream(spark, model, *source)

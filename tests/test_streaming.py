@@ -57,3 +57,32 @@ def test_daily_counts_set_aside_late_rows(spark, landing):
     day = F.to_date(F.col("scraped_at"))
     want = raw.where(~is_late).groupBy(F.trim("location", F.lit(" ")).alias("location"), day.alias("day")).count()
     assert as_bag(counts.collect()) == as_bag(want.collect())
+
+
+def test_daily_counts_do_not_depend_on_file_order(spark, landing, tmp_path):
+    """Newest file first, a restart after each: no on-time row is lost."""
+    raw, _, parts, _ = landing
+    folder = str(tmp_path)
+    for i, part in enumerate(reversed(parts)):
+        land(spark, folder, part, i)
+        counts = jobs.daily_location_counts_stream(spark, folder)
+    late = jobs.late_rows(spark, folder)
+    assert counts.agg(F.sum("count")).first()[0] + late.count() == raw.count()
+    # days are closed by the latest landing, read here from the first file
+    newest = raw.agg(F.to_date(F.max("landed_at"))).first()[0]
+    days = jobs.closed_days(spark, folder).collect()
+    assert all(r.closed == ((newest - r.day).days >= 3) for r in days) and days
+
+
+def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path):
+    tables = str(tmp_path)
+    for name in ("listings_raw", "scrape_files"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for job in (
+        jobs.stream_clean_listings,
+        jobs.stream_location_counts,
+        jobs.stream_daily_location_counts,
+        jobs.stream_current_listings,
+        jobs.stream_ingest_listing_files,
+    ):
+        assert as_bag(job(spark, tables).collect()) == as_bag(job(spark, small_dir).collect())

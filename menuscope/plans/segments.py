@@ -145,10 +145,14 @@ def _segment_numeric(
     rows = numeric_training_rows(spark, tables_dir)
     pipeline = cl.numeric_pipeline(k, scaling)
     if persist:
-        pipeline = cl.save_pipeline(pipeline, store.model_location(spark, f"{name}_pipeline"))
+        path = store.model_location(spark, f"{name}_pipeline")
+        pipeline = cl.save_pipeline(pipeline, path)
+        store.publish(spark, path)
     model = cl.fit_weighted(pipeline, rows, cl.NUMERIC_INPUTS)
     if persist:
-        model = cl.save_model(model, store.model_location(spark, f"{name}_model"))
+        path = store.model_location(spark, f"{name}_model")
+        model = cl.save_model(model, path)
+        store.publish(spark, path)
     labelled = cl.label_numeric(model, rows)
     return store.write_table(labelled, spark, name)
 
@@ -225,7 +229,9 @@ def _categorical_run(spark: SparkSession, tables_dir: str) -> tuple[cl.Categoric
     stages, and write the labelled listing-cuisine table."""
     rows = categorical_training_rows(spark, tables_dir)
     model = cl.fit_categorical(rows, CATEGORICAL_K)
-    model.save(store.model_location(spark, "categorical"))
+    path = store.model_location(spark, "categorical")
+    model.save(path)
+    store.publish(spark, path)
     n_c, n_n = model.n_cuisines, model.n_names
     c_width, c_pos = feat.one_hot_position(F.col("cuisine_index"), F.lit(n_c))
     _, n_pos = feat.one_hot_position(F.col("name_index"), F.lit(n_n))
@@ -249,34 +255,33 @@ def train_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment listing-cuisine rows by cuisine and name; also record the mean
     silhouette of the run."""
-    model, labelled = _categorical_run(spark, tables_dir)
-    _write_silhouette(spark, model, "categorical_silhouette")
+    _, labelled = _categorical_run(spark, tables_dir)
+    _write_silhouette(spark, labelled, "categorical_silhouette")
     return labelled.select("name", "cuisine", "cuisine_index", "name_index", "prediction")
 
 
-def _write_silhouette(spark: SparkSession, model: cl.CategoricalModel, name: str) -> DataFrame:
+def _write_silhouette(spark: SparkSession, labelled: DataFrame, name: str) -> DataFrame:
     """Exact mean silhouette of the run, computed from the written labelled
     table's active one-hot positions (no dense feature-width vectors)."""
-    labelled = store.read_stored_table(spark, "categorical_labels")
     return store.write_table(one_hot_silhouette(labelled, "cuisine_pos", "name_pos"), spark, name)
 
 
 def categorical_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, labelled = _categorical_run(spark, tables_dir)
-    _write_silhouette(spark, model, "categorical_silhouette")
+    _, labelled = _categorical_run(spark, tables_dir)
+    _write_silhouette(spark, labelled, "categorical_silhouette")
     return reports.cluster_cuisine_counts(labelled)
 
 
 def categorical_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean silhouette of the cuisine-and-name segmentation, from its written
     labelled feature table."""
-    model, _ = _categorical_run(spark, tables_dir)
-    return _write_silhouette(spark, model, "categorical_silhouette")
+    _, labelled = _categorical_run(spark, tables_dir)
+    return _write_silhouette(spark, labelled, "categorical_silhouette")
 
 
 def _score(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     _, labelled = _categorical_run(spark, tables_dir)
-    model = cl.CategoricalModel.load(spark, store.model_location(spark, "categorical"))
+    model = cl.CategoricalModel.load(spark, store.current_version(spark, "models", "categorical"))
     requests = score_requests(spark, tables_dir).select("request_id", "name", "cuisine")
     scored = model.transform(requests).select("request_id", "name", "cuisine", "prediction")
     return store.write_table(scored, spark, "request_predictions"), labelled

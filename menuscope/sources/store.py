@@ -13,10 +13,13 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_SUBDIR = "menuscope"
+_COMPLETE = "_COMPLETE"  # readers of tables skip names that start with an underscore
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,32 +46,75 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store Spark reads it from."""
+    location, files = _file_system(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    location, files = _file_system(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(location)] if files.exists(location) else []
+
+
+def _new_version(spark: SparkSession, kind: str, name: str) -> str:
+    return f"{shared_root(spark)}/{kind}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def table_location(spark: SparkSession, name: str) -> str:
-    return f"{shared_root(spark)}/tables/{name}"
+    """A new folder for a table. No run writes where another may be reading."""
+    return _new_version(spark, "tables", name)
 
 
 def model_location(spark: SparkSession, name: str) -> str:
-    return f"{shared_root(spark)}/models/{name}"
+    """A new folder for a fitted model."""
+    return _new_version(spark, "models", name)
+
+
+def publish(spark: SparkSession, path: str) -> str:
+    """Mark a version as complete, which makes it the current one."""
+    location, files = _file_system(spark, f"{path}/{_COMPLETE}")
+    files.create(location, True).close()
+    return path
+
+
+def current_version(spark: SparkSession, kind: str, name: str) -> str:
+    """The newest complete version of a table (``tables``) or model (``models``)."""
+    folder = f"{shared_root(spark)}/{kind}/{name}"
+    for version in sorted(children(spark, folder), reverse=True):
+        if _COMPLETE in children(spark, f"{folder}/{version}"):
+            return f"{folder}/{version}"
+    raise FileNotFoundError(f"no complete version of {name} in {folder}")
 
 
-def stream_location(spark: SparkSession, name: str, source: str) -> str:
+def stream_location(spark: SparkSession, name: str, folder: str, pattern: str) -> str:
     """State folder of one stream job over one source; a new source gets a new
-    folder, so a checkpoint is never resumed against different input."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    folder, so a checkpoint is never resumed against different input. The source is
+    named in full, so the folder a job is started from does not matter."""
+    location, files = _file_system(spark, folder)
+    source = f"{files.makeQualified(location).toString()}/{pattern}"
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/streams/{name}/{digest}"
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as the Parquet table ``name`` (replacing it) and return the
-    written table. Reading it back cuts the lineage, so later steps start from
-    stored files rather than recomputing the whole plan."""
+    """Write ``df`` as the new version of table ``name`` and return it as written.
+    Reading it back cuts the lineage, so later steps start from stored files. Earlier
+    versions stay, so results read from them remain valid, and a failed run changes
+    nothing."""
     path = table_location(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish(spark, path))
 
 
 def read_stored_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name))
+    return spark.read.parquet(current_version(spark, "tables", name))

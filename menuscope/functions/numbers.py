@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 
 ColumnOrName = Union[Column, str]
 
+# ``\z`` is the very end of a text; ``$`` would also match before a last line break.
 # Optionally signed decimal: digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # The same, with an optional exponent.
-DECIMAL_OR_EXPONENT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_OR_EXPONENT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optionally signed integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -40,37 +40,43 @@ TOKENISED_SCHEMA = T.StructType(
 )
 
 
+_RECORDS_PER_CHUNK = 10_000
+
+
 def _tokenise_batches(batches):  # runs in Python workers
     import csv
-    import io
+    import re
     import sys
 
     import pandas as pd
 
     csv.field_size_limit(sys.maxsize)
+
+    def table(rows):
+        return pd.DataFrame(rows, columns=["file_id", "record_no", "header", "fields"])
+
     for pdf in batches:
-        out_id, out_no, out_header, out_fields = [], [], [], []
         for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            text = content or ""
-            if text.startswith("﻿"):
-                text = text[1:]
-            reader = csv.reader(io.StringIO(text, newline=""))
-            header = next(reader, None)
-            if header is None:
-                header = []
-            # record 0 carries the header itself, so files without records still report it
-            out_id.append(file_id)
-            out_no.append(0)
-            out_header.append(header)
-            out_fields.append(header)
-            for record_no, record in enumerate(reader, start=1):
-                out_id.append(file_id)
-                out_no.append(record_no)
-                out_header.append(header)
-                out_fields.append([v if v != "" else None for v in record])
-        yield pd.DataFrame(
-            {"file_id": out_id, "record_no": out_no, "header": out_header, "fields": out_fields}
-        )
+            text = (content or "").removeprefix("\ufeff")
+            # The csv module also ends records at a lone carriage return, so those are
+            # replaced by a character that the text does not hold, and put back after.
+            lone = None
+            if re.search(r"\r(?!\n)", text):
+                lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+                text = re.sub(r"\r(?!\n)", lone, text)
+            lines = re.findall(r"[^\n]*\n|[^\n]+", text)
+            header, rows = [], []
+            for record_no, record in enumerate(csv.reader(lines)):
+                if lone:
+                    record = [v.replace(lone, "\r") for v in record]
+                if record_no == 0:
+                    header = record
+                # record 0 carries the header itself, so files without records still report it
+                rows.append((file_id, record_no, header, [v if v != "" or record_no == 0 else None for v in record]))
+                if len(rows) == _RECORDS_PER_CHUNK:
+                    yield table(rows)
+                    rows = []
+            yield table(rows if text else [(file_id, 0, [], [])])
 
 
 def tokenise_files(files: DataFrame) -> DataFrame:

@@ -49,3 +49,23 @@ def test_column_types(spark):
     assert got[(1, 4)] == ("d", "string")
     assert got[(1, 5)] == ("e", "string")
     assert got[(2, 1)] == ("a", "string") and got[(2, 2)] == ("b", "string")
+
+
+def test_only_line_feeds_end_records(spark):
+    text = 'a,b\r\n1\r2,"x\ry\r\nz"\r\n3,4\n5,6'
+    files = spark.createDataFrame([(1, text), (2, None), (3, "a,b\r\n")], "file_id long, content string")
+    rows = sorted((r.file_id, r.record_no, tuple(r.fields)) for r in scraped_csv.tokenise_files(files).collect())
+    assert rows == [
+        (1, 0, ("a", "b")),
+        (1, 1, ("1\r2", "x\ry\r\nz")),
+        (1, 2, ("3", "4")),
+        (1, 3, ("5", "6")),
+        (2, 0, ()),
+        (3, 0, ("a", "b")),
+    ]
+
+
+def test_a_last_line_break_is_not_part_of_a_number(spark):
+    files = spark.createDataFrame([(1, 'a,b\n"12\n",12\n')], "file_id long, content string")
+    types = scraped_csv.column_types(scraped_csv.tokenise_files(files)).orderBy("position").collect()
+    assert [r.inferred_type for r in types] == ["string", "int"]

@@ -41,9 +41,10 @@ SCALINGS = ("none", "standard", "l1", "standard_l1")
 
 
 def kmeans(
-    k: int, features_col: str, seed: int = DEFAULT_SEED, max_iter: int = 40, init_mode: str = "k-means||"
+    k: int, features_col: str, seed: int = DEFAULT_SEED, max_iter: int = 300, init_mode: str = "k-means||"
 ) -> KMeans:
-    """Euclidean k-means trained on weighted distinct feature rows.
+    """Euclidean k-means trained on weighted distinct feature rows. The fit ends when
+    no centre moves by more than the tolerance; ``max_iter`` only stops a runaway.
 
     ``init_mode="random"`` starts from k distinct training rows. For wide
     one-hot features it avoids the k-means|| candidate pass, whose dense

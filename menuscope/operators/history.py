@@ -2,7 +2,7 @@
 
 A listing url is scraped again and again, and whole rows can arrive twice.
 The current record of a url is the one with the latest ``scraped_at``, ties
-broken by the latest ``landed_at``. ``max_by`` over a struct ordering key is an
+broken by the latest ``landed_at``. The maximum of a struct led by those two is an
 ordinary aggregate, so each task keeps only its own latest row per url before
 the shuffle (map-side combine), and merging is associative, commutative and
 idempotent: batches can be applied in any order, or twice, with the same
@@ -23,11 +23,9 @@ def latest_per_key(df: DataFrame, key: str, order=("scraped_at", "landed_at")) -
     """One row per ``key``: the row with the greatest ``order`` tuple. The
     remaining columns extend the ordering, so even rows tied on ``order`` merge
     to the same winner whatever the batch order (NULL ranks lowest)."""
-    cols = [c for c in df.columns]
-    rec = F.struct(*[F.col(c) for c in cols])
-    rest = [c for c in cols if c not in order and c != key]
-    ordering = F.struct(*[F.col(c) for c in (*order, *rest)])
-    return df.groupBy(key).agg(F.max_by(rec, ordering).alias("_r")).select("_r.*").select(*cols)
+    rest = [c for c in df.columns if c not in order and c != key]
+    latest = F.max(F.struct(*order, *rest)).alias("_r")
+    return df.groupBy(key).agg(latest).select(key, "_r.*").select(*df.columns)
 
 
 def current_listings(raw: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ which would put a whole hot locality into one task. Top-k lists keep
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menuscope.functions.numbers import number_label, parse_int32
 from menuscope.functions.text import trim_spaces
+from menuscope.operators.features import global_rank
+from menuscope.operators.history import current_listings
+from menuscope.sources import store
 
 
 def count_by(df: DataFrame, key, name: str = "count") -> DataFrame:
@@ -86,8 +89,9 @@ def cuisine_location_substring_filter(raw: DataFrame, cuisine_part: str, locatio
     kept = raw.where(
         F.col("cuisine").contains(cuisine_part) & F.col("location").contains(location_part)
     ).select("name", "location")
+    # Name and location split the rows of one large locality over sort tasks.
     return attach_group_size(kept, "location", "location_count", counted="name").orderBy(
-        F.desc("location_count")
+        F.desc("location_count"), "location", "name"
     )
 
 
@@ -181,6 +185,38 @@ def summary_stats(df: DataFrame, fields=("price", "rating"), accuracy: int = 100
     return wide.select(rows.alias("r")).select("r.*")
 
 
+def text_summary(df: DataFrame, fields) -> DataFrame:
+    """Per text field: values, distinct values, first and last in code point order."""
+    sums = df.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("field"),
+                F.count(c).alias("n"),
+                F.count_distinct(F.col(c)).alias("distinct_values"),
+                F.min(c).alias("min"),
+                F.max(c).alias("max"),
+            ).alias(c)
+            for c in fields
+        ]
+    )
+    return sums.select(F.explode(F.array(*fields)).alias("s")).select("s.*")
+
+
+def chain_footprint(raw: DataFrame) -> DataFrame:
+    """Per name that at least two current listings hold: its urls and localities.
+    Missing localities (NULL, empty, ``Invalid``) do not count."""
+    location = trim_spaces("location")
+    current = current_listings(raw).select(
+        trim_spaces("name").alias("name"), F.when(~location.isin("", "Invalid"), location).alias("location")
+    )
+    return (
+        current.where("name <> ''")
+        .groupBy("name")
+        .agg(F.count(F.lit(1)).alias("urls"), F.count_distinct("location").alias("localities"))
+        .where("urls >= 2")
+    )
+
+
 def crosstab_long(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pair frequencies of two numeric columns as a long table over the full
     grid of labels: one row per (a label, b label) seen, 0 where no row has
@@ -192,10 +228,12 @@ def crosstab_long(df: DataFrame, a: str, b: str) -> DataFrame:
     from a distributed aggregation joined on both values. Labels are formatted
     once per distinct value.
     """
-    pair_counts = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("count"))
+    pair_counts = store.write_table(
+        df.groupBy(a, b).agg(F.count(F.lit(1)).alias("count")), df.sparkSession, f"pair_counts_{a}_{b}"
+    )
     a_values = pair_counts.select(a).distinct()
     b_values = pair_counts.select(b).distinct()
-    b_ranked = b_values.withColumn("_pos", F.row_number().over(Window.orderBy(b)) - 1)
+    b_ranked = global_rank(b_values, [F.asc(b)], "_pos")
     n_b = b_values.agg(F.count(F.lit(1))).scalar()
     grid = (
         a_values.select(a, F.explode(F.sequence(F.lit(0), n_b - 1)).alias("_pos"))
@@ -220,12 +258,13 @@ def crosstab_long(df: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def crosstab_wide(df: DataFrame, a: str, b: str, values=None) -> DataFrame:
-    """Contingency table with one column per ``b`` value (string order), first
-    column ``<a>_<b>``; empty cells are 0. Pass ``values`` when the domain is
-    known to skip the extra job that discovers it."""
-    labelled = df.select(F.col(a).cast("string").alias(f"{a}_{b}"), F.col(b).cast("string").alias(b))
-    return labelled.groupBy(f"{a}_{b}").pivot(b, values).count().na.fill(0)
+def crosstab_wide(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Contingency table with one row per ``a`` value, named ``<a>_<b>``, and a map from
+    each ``b`` value seen with it to the number of rows. A map has no limit on how many
+    different values dirty data may bring, as columns would."""
+    labelled = df.select(F.col(a).cast("string").alias(f"{a}_{b}"), F.coalesce(F.col(b).cast("string"), F.lit("null")).alias(b))
+    cells = labelled.groupBy(f"{a}_{b}", b).agg(F.count(F.lit(1)).alias("n"))
+    return cells.groupBy(f"{a}_{b}").agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(b, "n")))).alias("counts"))
 
 
 def duplicate_rows(df: DataFrame, name: str = "copies") -> DataFrame:

@@ -91,6 +91,15 @@ def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.summary_stats(load_clean(spark, tables_dir), ("price", "rating"))
 
 
+def text_field_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.text_summary(load_clean(spark, tables_dir), ("name", "address", "location"))
+
+
+def chain_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many urls and localities each chain has among current listings."""
+    return profiling.chain_footprint(listings_raw(spark, tables_dir))
+
+
 def approx_price_quantiles_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.approx_quantiles_by(load_clean(spark, tables_dir), "location", "price")
 
@@ -158,6 +167,6 @@ def late_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_rating_crosstab_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean listings cross-tabulated as a wide table: one row per price, one
-    column per rating (string order), empty cells 0."""
+    """Clean listings cross-tabulated as a wide table: one row per price
+    with a map from rating to rows."""
     return profiling.crosstab_wide(load_clean(spark, tables_dir), "price", "rating")

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ from menuscope.operators import features as feat
 
 DEFAULT_SEED = 20240601
 WEIGHT = "weight"
-NUMERIC_INPUTS = ("location", "price", "rating")
+NUMERIC_INPUTS = ("location_index", "price", "rating")
 
 # Scaling variants of the numeric segmentation.
 SCALINGS = ("none", "standard", "l1", "standard_l1")
@@ -65,19 +65,14 @@ def kmeans(
 def numeric_pipeline(k: int, scaling: str = "standard", seed: int = DEFAULT_SEED) -> Pipeline:
     """The unfitted stage chain of a numeric segmentation.
 
-    location -> frequency-rank index; (index, price, rating) -> vector; then
+    (location_index, price, rating) -> vector, the index being the location's rank
+    in a label dictionary; then
     optional standard scaling (divide by sample stddev, no centring) and/or
     L1 normalisation; then k-means on the last vector.
     """
     if scaling not in SCALINGS:
         raise ValueError(f"scaling must be one of {SCALINGS}")
     stages = [
-        StringIndexer(
-            inputCol="location",
-            outputCol="location_index",
-            stringOrderType="frequencyDesc",
-            handleInvalid="error",
-        ),
         feat.numeric_assembler(("location_index", "price", "rating"), "features"),
     ]
     col = "features"

@@ -38,6 +38,15 @@ def categorical_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- dictionaries and features ------------------------------------------------
 
 
+def indexed_training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training rows with the frequency rank of their location, and the dictionary that
+    gave it. Dirty text brings ever more localities, so the ranks stay a table."""
+    rows = numeric_training_rows(spark, tables_dir)
+    dictionary = feat.label_dictionary(rows, "location")
+    indexed = feat.apply_dictionary(rows, dictionary, "location", "location_index", "null")
+    return indexed.withColumn("location_index", F.col("location_index").cast("double")), dictionary
+
+
 def location_index_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.label_dictionary(numeric_training_rows(spark, tables_dir), "location")
 
@@ -96,9 +105,6 @@ def cuisine_name_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _numeric_features(rows: DataFrame, extra_stages) -> DataFrame:
     stages = [
-        cl.StringIndexer(
-            inputCol="location", outputCol="location_index", stringOrderType="frequencyDesc"
-        ),
         feat.numeric_assembler(("location_index", "price", "rating"), "features"),
         *extra_stages,
     ]
@@ -107,7 +113,7 @@ def _numeric_features(rows: DataFrame, extra_stages) -> DataFrame:
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(location index, price, rating) divided by their sample deviations."""
-    rows = numeric_training_rows(spark, tables_dir).select("name", "location", "price", "rating")
+    rows = indexed_training_rows(spark, tables_dir)[0].select("name", "location", "price", "rating", "location_index")
     out = _numeric_features(rows, [feat.standard_scaler("features", "scaled")])
     out = feat.vector_columns(out, "scaled", ["scaled_location", "scaled_price", "scaled_rating"])
     return out.select(
@@ -118,7 +124,7 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def l1_normalized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(location index, price, rating) scaled to unit absolute sum."""
-    rows = numeric_training_rows(spark, tables_dir).select("name", "location", "price", "rating")
+    rows = indexed_training_rows(spark, tables_dir)[0].select("name", "location", "price", "rating", "location_index")
     out = _numeric_features(rows, [feat.l1_normalizer("features", "normalized")])
     out = feat.vector_columns(out, "normalized", ["n_location", "n_price", "n_rating"])
     return out.select(
@@ -128,7 +134,7 @@ def l1_normalized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def min_max_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardised features rescaled to [0, 1]."""
-    rows = numeric_training_rows(spark, tables_dir).select("name", "location", "price", "rating")
+    rows = indexed_training_rows(spark, tables_dir)[0].select("name", "location", "price", "rating", "location_index")
     out = _numeric_features(
         rows, [feat.standard_scaler("features", "scaled"), feat.min_max_scaler("scaled", "min_max")]
     )
@@ -142,7 +148,7 @@ def min_max_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _segment_numeric(
     spark: SparkSession, tables_dir: str, k: int, scaling: str, name: str, persist: bool = False
 ) -> DataFrame:
-    rows = numeric_training_rows(spark, tables_dir)
+    rows, dictionary = indexed_training_rows(spark, tables_dir)
     pipeline = cl.numeric_pipeline(k, scaling)
     if persist:
         path = store.model_location(spark, f"{name}_pipeline")
@@ -152,6 +158,7 @@ def _segment_numeric(
     if persist:
         path = store.model_location(spark, f"{name}_model")
         model = cl.save_model(model, path)
+        dictionary.write.parquet(f"{path}/location_dictionary")
         store.publish(spark, path)
     labelled = cl.label_numeric(model, rows)
     return store.write_table(labelled, spark, name)
@@ -190,7 +197,7 @@ def k_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS) -> DataFrame:
     clusters occupied by the training rows, the largest and smallest cluster,
     and the weighted training cost.
     """
-    rows = numeric_training_rows(spark, tables_dir)
+    rows, _ = indexed_training_rows(spark, tables_dir)
     base = cl.numeric_pipeline(ks[0], "l1").getStages()
     feature_model = Pipeline(stages=base[:-1]).fit(rows)
     distinct = rows.groupBy(*cl.NUMERIC_INPUTS).agg(F.count(F.lit(1)).cast("double").alias(cl.WEIGHT))

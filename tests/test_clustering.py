@@ -3,9 +3,12 @@ import random
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import VectorAssembler
 
 from menuscope.operators import clustering as cl
+from menuscope.plans import segments
+from menuscope.operators import features as feat
 
 
 def blobs(spark):
@@ -48,7 +51,9 @@ def numeric_rows(spark):
         (f"n{i}", f"a{i}", rnd.choice(locs), float(rnd.choice([200, 300, 450, 1200])), rnd.choice([3.1, 4.0, 4.5, 15.0]))
         for i in range(300)
     ]
-    return spark.createDataFrame(rows, "name string, address string, location string, price double, rating double")
+    rows = spark.createDataFrame(rows, "name string, address string, location string, price double, rating double")
+    dictionary = feat.label_dictionary(rows, "location")
+    return feat.apply_dictionary(rows, dictionary, "location", "location_index", "null")
 
 
 def test_weighted_fit_save_load_and_properties(spark):
@@ -149,3 +154,14 @@ def test_one_hot_silhouette_single_cluster_is_null(spark):
 
     df = spark.createDataFrame([(0, 1, 0), (1, None, 0)], "c int, n int, p int")
     assert one_hot_silhouette(df, "c", "n", "p").first()[0] is None
+
+
+@pytest.mark.parametrize("job", [segments.cluster_standardized, segments.cluster_unscaled, segments.cluster_normalized, segments.cluster_scaled_normalized])
+def test_numeric_segments_hold_their_nearest_rows(spark, small_dir, job):
+    """At least 99% of the rows are nearest the centre of their own cluster."""
+    a = job(spark, small_dir).toPandas()
+    points = a[["f_location", "f_price", "f_rating"]].to_numpy()
+    labels, own = np.unique(a.prediction, return_inverse=True)
+    centres = np.stack([points[own == i].mean(0) for i in range(len(labels))])
+    away = ((points[:, None, :] - centres[None]) ** 2).sum(-1)
+    assert (away.min(1) >= away[np.arange(len(a)), own] - 1e-9).mean() >= 0.99

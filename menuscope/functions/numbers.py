@@ -92,7 +92,7 @@ def number_label(c: ColumnOrName) -> Column:
 
 
 @F.pandas_udf(T.StringType())
-def _format_plain(values):  # pragma: no cover - runs in Python workers
+def _format_plain(values):  # runs in Python workers
     import numpy as np
 
     def fmt(x):

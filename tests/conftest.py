@@ -7,11 +7,10 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 TABLES = ["listings_raw", "scrape_files", "score_requests", "similarity_probes"]
 
 

@@ -7,8 +7,9 @@ is lowered by what its free room will be worth to later documents. At the end ea
 sequence shrinks to the shortest permitted length that holds its contents. Documents
 longer than the longest length are cut into full sequences and a rest.
 
-Every batch of documents is packed on its own where it is read, so nothing is
-shuffled and memory stays bounded; the last sequences of a batch shrink to fit.
+Documents are packed where they are read, about ``PACKED_TOGETHER`` tokens at a time,
+so nothing is shuffled and memory stays bounded; the last sequences of each part
+shrink to fit.
 
 Defined cases: a NULL or empty text contributes its end token alone, so every row
 appears; repeated rows are packed one by one; equal lengths keep their order.
@@ -28,6 +29,7 @@ from menuscope.sources.tables import read_table
 
 LENGTHS = (512, 1024, 2048, 4096)
 FILLED = 0.95
+PACKED_TOGETHER = 1_000_000  # tokens
 
 
 def training_cost(length: int) -> float:
@@ -64,26 +66,26 @@ def pack(docs: DataFrame, path: str, lengths: tuple[int, ...] = LENGTHS) -> Data
 
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, longest = vocabulary(path), max(lengths)
+        pieces, held = [], 0
         for batch in batches:
-            pieces = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 tokens = np.append(words.encode(text or ""), np.int32(END_TOKEN))
                 pieces += [(None if pd.isna(doc_id) else int(doc_id), i, tokens[i : i + longest]) for i in range(0, len(tokens), longest)]
-            rows = []
-            for length, items in best_fit([len(p[2]) for p in pieces], lengths):
-                parts = [pieces[i] for i in items]
-                ends = np.cumsum([len(p[2]) for p in parts])
-                rows.append(
-                    {
-                        "length": length,
-                        "n_tokens": int(ends[-1]),
-                        "doc_ids": [p[0] for p in parts],
-                        "starts": [0, *ends[:-1].tolist()],
-                        "doc_offsets": [p[1] for p in parts],
-                        "tokens": np.concatenate([p[2] for p in parts]),
-                    }
-                )
-            yield pd.DataFrame(rows, columns=["length", "n_tokens", "doc_ids", "starts", "doc_offsets", "tokens"])
+                held += len(tokens)
+                if held >= PACKED_TOGETHER:
+                    yield packed(pieces)
+                    pieces, held = [], 0
+        yield packed(pieces)
+
+    def packed(pieces: list[tuple[int | None, int, np.ndarray]]) -> pd.DataFrame:
+        rows = []
+        for length, items in best_fit([len(p[2]) for p in pieces], lengths):
+            parts = [pieces[i] for i in items]
+            ends = np.cumsum([len(p[2]) for p in parts])
+            starts = [0, *ends[:-1].tolist()]
+            tokens = np.concatenate([p[2] for p in parts])
+            rows.append((length, int(ends[-1]), [p[0] for p in parts], starts, [p[1] for p in parts], tokens))
+        return pd.DataFrame(rows, columns=["length", "n_tokens", "doc_ids", "starts", "doc_offsets", "tokens"])
 
     return docs.select("doc_id", "text").mapInPandas(
         sequences,

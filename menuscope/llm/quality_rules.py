@@ -28,7 +28,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BUCKETS = 1 << 15
 MIN_RATIO = -0.35
-MAX_TRUSTED = 50_000
 SMOOTHING = 5.0
 
 _FACTS = "_quality_facts"
@@ -93,34 +92,28 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
     return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0)), pairs)
 
 
-def trusted_ids(labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """Ids of documents labelled good and not toxic in all their labels: at most
-    ``max_trusted``, taken in the order of a hash of the id."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of documents labelled good and not toxic in all their labels."""
     return (
         labels.where("doc_id is not null")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("q"), F.max(F.coalesce("toxic", F.lit(0))).alias("t"))
         .where("q = 1 and t = 0")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_trusted)
         .select(F.col("doc_id").alias("_trusted_id"))
     )
 
 
-def fit_ratio(
-    docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED
-) -> list[float]:
+def fit_ratio(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Log ratio of trusted to raw probability for each bucket.
 
     A bucket's trusted count is compared with the count it would have by its share of
     the raw corpus, both smoothed, so n-grams too rare to tell weigh next to nothing.
-    The raw counts cover every document. The trusted counts come from at most
-    ``max_trusted`` labelled documents, whose ids are small enough to broadcast.
+    The raw counts cover every document, the trusted counts every trusted one. Spark
+    broadcasts the trusted ids while they are few and shuffles by id beyond that.
     """
-    trusted = F.broadcast(trusted_ids(labels, max_trusted))
     counts = (
         docs.select("doc_id", "text")
-        .join(trusted, F.col("doc_id") == F.col("_trusted_id"), "left")
+        .join(trusted_ids(labels), F.col("doc_id") == F.col("_trusted_id"), "left")
         .select(F.col("_trusted_id").isNotNull().alias("good"), F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
         .groupBy("good", "bucket")
         .count()

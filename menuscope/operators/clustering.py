@@ -12,11 +12,11 @@ columns, so the rows are first reduced to their distinct inputs with a
 multiplicity, and k-means trains on those with ``weightCol``. The weighted
 objective and centres equal those over all rows, and the training set is
 bounded by the number of distinct inputs rather than the row count. Every
-row is then labelled by the fitted model, a narrow map with the centres
-broadcast.
+row is then labelled by the fitted model.
 
-Models are standard ``pyspark.ml`` objects (``Pipeline`` / ``PipelineModel``),
-saved and reloaded with their own writers.
+Numeric models are standard ``pyspark.ml`` objects (``Pipeline`` / ``PipelineModel``),
+saved and reloaded with their own writers. The categorical model is a set of tables,
+because its features are as wide as the catalogue has names.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menuscope.operators import features as feat
+from menuscope.sources import store
 
 DEFAULT_SEED = 20240601
 WEIGHT = "weight"
@@ -148,71 +148,117 @@ def occupied_clusters(labelled: DataFrame) -> DataFrame:
 
 
 # --- categorical segmentation -------------------------------------------------
+#
+# A row of two one-hot blocks has at most two active positions, so its distance to a
+# centre follows from the centre's weights there and its squared norm:
+#
+#     |x - c|^2 = |x| + |c|^2 - 2 * (c[cuisine] + c[name])
+#
+# Centres are therefore kept by label: for each cuisine the score of every cluster,
+# for each name the few clusters that hold it. The nearest cluster is the best for the
+# cuisine or one that holds the name. No vector of the feature width is built.
+
+MOVED = 0.001  # a fit ends when no larger share of the rows changes its cluster
+_NO_CLUSTER = float("inf")
 
 
 @dataclass
 class CategoricalModel:
-    """Dictionaries and fitted stages of a cuisine-and-name segmentation."""
+    """A cuisine-and-name segmentation: the label dictionaries, each label with its part
+    of the centres, and the squared norm of every centre."""
 
-    cuisine_dictionary: DataFrame
-    name_dictionary: DataFrame
+    cuisines: DataFrame  # cuisine, index, frequency, scores
+    names: DataFrame  # name, index, frequency, holders
     n_cuisines: int
     n_names: int
-    model: PipelineModel
+    norms: list[float]
 
     def save(self, path: str) -> None:
-        self.cuisine_dictionary.write.mode("overwrite").parquet(f"{path}/cuisine_dictionary")
-        self.name_dictionary.write.mode("overwrite").parquet(f"{path}/name_dictionary")
-        self.model.write().overwrite().save(f"{path}/stages")
+        spark = self.cuisines.sparkSession
+        self.cuisines.write.parquet(f"{path}/cuisines")
+        self.names.write.parquet(f"{path}/names")
+        sizes = (self.n_cuisines, self.n_names, self.norms)
+        spark.createDataFrame([sizes], "n_cuisines int, n_names int, norms array<double>").write.parquet(f"{path}/clusters")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoricalModel":
-        cuisines = spark.read.parquet(f"{path}/cuisine_dictionary")
-        names = spark.read.parquet(f"{path}/name_dictionary")
-        model = PipelineModel.load(f"{path}/stages")
-        encoder = model.stages[0]
-        n_cuisines, n_names = (int(s) for s in encoder.categorySizes)
-        return cls(cuisines, names, n_cuisines, n_names, model)
-
-    @property
-    def width(self) -> int:
-        return (self.n_cuisines - 1) + (self.n_names - 1)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Append cuisine_index and name_index (exact match; an unseen or NULL
-        value gets the dropped last index, so it adds no 1 to the features)."""
-        out = feat.apply_dictionary(
-            rows, self.cuisine_dictionary, "cuisine", "cuisine_index", "last", n_labels=self.n_cuisines
-        )
-        out = feat.apply_dictionary(
-            out, self.name_dictionary, "name", "name_index", "last", n_labels=self.n_names
-        )
-        return out
+        sizes = spark.read.parquet(f"{path}/clusters").first()
+        return cls(spark.read.parquet(f"{path}/cuisines"), spark.read.parquet(f"{path}/names"), *sizes)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Encode and label rows; adds the feature vector and prediction."""
-        enc = self.encode(rows)
-        enc = enc.withColumns(
+        """Append cuisine_index, name_index and prediction. Labels match exactly; an unseen
+        or NULL one gets the last index, which adds nothing to the features."""
+        cuisines = self.cuisines.select(F.col("cuisine").alias("_cuisine"), F.col("index").alias("_ci"), "scores")
+        names = self.names.select(F.col("name").alias("_name"), F.col("index").alias("_ni"), "holders")
+        # Names first: if that join shuffles, rows do not yet carry the scores of their cuisine.
+        joined = rows.join(names, F.col("name") == F.col("_name"), "left").join(
+            cuisines, F.col("cuisine") == F.col("_cuisine"), "left"
+        )
+        return joined.withColumns(
             {
-                "_ci": feat.with_category_count("cuisine_index", self.n_cuisines),
-                "_ni": feat.with_category_count("name_index", self.n_names),
+                "cuisine_index": F.coalesce("_ci", F.lit(self.n_cuisines - 1)),
+                "name_index": F.coalesce("_ni", F.lit(self.n_names - 1)),
+                "prediction": _nearest(self.norms),
             }
-        )
-        return self.model.transform(enc).drop("_ci", "_ni", "cuisine_vec", "name_vec")
-
-
-def categorical_stages(k: int, seed: int = DEFAULT_SEED) -> Pipeline:
-    """Unfitted chain: one-hot cuisine and name (last label dropped), assemble,
-    k-means."""
-    return Pipeline(
-        stages=[
-            OneHotEncoder(
-                inputCols=["_ci", "_ni"], outputCols=["cuisine_vec", "name_vec"], dropLast=True
-            ),
-            VectorAssembler(inputCols=["cuisine_vec", "name_vec"], outputCol="features"),
-            kmeans(k, "features", seed, init_mode="random"),
-        ]
+        ).drop("_cuisine", "_ci", "scores", "_name", "_ni", "holders")
+
+
+def _numbers(values: list[float]) -> Column:
+    """A constant array. One text is much quicker to hand to Spark than many literals."""
+    return F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>")
+
+
+def _best(scores: Column) -> Column:
+    """The lowest score and its cluster, the lower id if tied."""
+    return F.array_min(F.transform(scores, lambda v, c: F.struct(v.alias("score"), c.alias("cluster"))))
+
+
+def _nearest(norms: list[float]) -> Column:
+    """Nearest cluster of a row with ``scores`` of its cuisine and ``holders`` of its name,
+    either NULL where the row has no active position."""
+    lowest = min(range(len(norms)), key=lambda c: (norms[c], c))
+    bare = F.struct(F.lit(norms[lowest]).alias("score"), F.lit(lowest).alias("cluster"))
+    plain = _numbers(norms)
+
+    def held(e: Column) -> Column:
+        score = F.coalesce(F.get(F.col("scores.all"), e.cluster), F.get(plain, e.cluster)) - 2 * e.weight
+        return F.struct(score.alias("score"), e.cluster.alias("cluster"))
+
+    by_name = F.coalesce(F.array_min(F.transform("holders", held)), bare)
+    return F.least(F.coalesce(F.col("scores.best"), bare), by_name).cluster
+
+
+def _centres(labelled: DataFrame, k: int) -> tuple[list[float], DataFrame, DataFrame]:
+    """Squared norms (k numbers), and the tables ``cuisine_pos, scores`` and
+    ``name_pos, holders``, from rows with their cluster."""
+    active = F.array(
+        F.struct(F.lit("all").alias("block"), F.lit(0).alias("pos")),
+        F.struct(F.lit("cuisine").alias("block"), F.col("cuisine_pos").alias("pos")),
+        F.struct(F.lit("name").alias("block"), F.col("name_pos").alias("pos")),
+    )
+    cells = store.write_table(
+        labelled.select("cluster", WEIGHT, F.inline(active)).where("pos is not null").groupBy("block", "pos", "cluster").agg(F.sum(WEIGHT).alias("n")),
+        labelled.sparkSession,
+        "categorical_centres",
+    )
+    whole = F.col("block") == "all"
+    sizes, norms = [1.0] * k, [_NO_CLUSTER] * k
+    for row in cells.groupBy("cluster").agg(F.sum(F.when(whole, F.col("n"))).alias("n"), F.sum(F.when(~whole, F.col("n") ** 2)).alias("squares")).collect():
+        sizes[row.cluster], norms[row.cluster] = row.n, (row.squares or 0.0) / row.n**2
+    weight = F.col("n") / F.get(_numbers(sizes), F.col("cluster"))
+    parts = F.collect_list(F.struct("cluster", weight.alias("weight")))
+    by_cluster = F.map_from_entries("parts")
+    scores = F.transform(_numbers(norms), lambda v, c: v - 2 * F.coalesce(F.try_element_at(F.col("by_cluster"), c), F.lit(0.0)))
+    cuisines = (
+        cells.where("block = 'cuisine'")
+        .groupBy(F.col("pos").alias("cuisine_pos"))
+        .agg(parts.alias("parts"))
+        .select("cuisine_pos", by_cluster.alias("by_cluster"))
+        .select("cuisine_pos", scores.alias("all"))
+        .select("cuisine_pos", F.struct("all", _best(F.col("all")).alias("best")).alias("scores"))
     )
+    names = cells.where("block = 'name'").groupBy(F.col("pos").alias("name_pos")).agg(parts.alias("holders"))
+    return norms, cuisines, names
 
 
 def categorical_rows(listing_cuisines: DataFrame) -> DataFrame:
@@ -224,32 +270,53 @@ def categorical_rows(listing_cuisines: DataFrame) -> DataFrame:
 def fit_categorical(rows: DataFrame, k: int = 200, seed: int = DEFAULT_SEED) -> CategoricalModel:
     """Learn the cuisine and name dictionaries and cluster (name, cuisine) rows.
 
-    Dictionaries are distributed tables; their sizes set the one-hot widths
-    through column metadata, so no extra scan is needed. k-means trains on
-    distinct (name, cuisine) pairs weighted by their row count.
+    k-means trains on the distinct features, weighted by their row count, and starts from
+    ``k`` of them in the order of a seeded hash. Every step is a written table.
     """
-    cuisines = feat.label_dictionary(rows, "cuisine")
-    names = feat.label_dictionary(rows, "name")
-    n_cuisines = cuisines.count()
-    n_names = names.count()
+    spark = rows.sparkSession
+    cuisines = store.write_table(feat.label_dictionary(rows, "cuisine"), spark, "categorical_cuisines")
+    names = store.write_table(feat.label_dictionary(rows, "name"), spark, "categorical_names")
+    n_cuisines, n_names = cuisines.count(), names.count()
+
+    def position(label: str, n: int) -> Column:
+        return F.when(F.col("index") < n - 1, F.col("index")).alias(f"{label}_pos")
+
     pairs = rows.groupBy("name", "cuisine").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
-    partial = CategoricalModel(cuisines, names, n_cuisines, n_names, model=None)
-    enc = partial.encode(pairs).withColumns(
-        {
-            "_ci": feat.with_category_count("cuisine_index", n_cuisines),
-            "_ni": feat.with_category_count("name_index", n_names),
-        }
+    labelled = store.write_table(
+        pairs.join(cuisines.select("cuisine", position("cuisine", n_cuisines)), "cuisine", "left")
+        .join(names.select("name", position("name", n_names)), "name", "left")
+        .groupBy("cuisine_pos", "name_pos")
+        .agg(F.sum(WEIGHT).alias(WEIGHT), F.lit(-1).alias("cluster")),
+        spark,
+        "categorical_training",
+    )
+    order = [F.xxhash64(F.lit(seed), "cuisine_pos", "name_pos"), F.col("cuisine_pos"), F.col("name_pos")]
+    first = labelled.orderBy(*order).limit(k)
+    centres = _centres(first.withColumn("cluster", F.row_number().over(Window.orderBy(*order)) - 1), k)
+    moved = 1.0
+    while moved > MOVED:
+        norms, by_cuisine, by_name = centres
+        step = labelled.join(by_name, "name_pos", "left").join(by_cuisine, "cuisine_pos", "left")
+        step = step.select("cuisine_pos", "name_pos", WEIGHT, F.col("cluster").alias("before"), _nearest(norms).alias("cluster"))
+        labelled = store.write_table(step, spark, "categorical_training")
+        moved = labelled.agg(F.sum(F.when(F.col("before") != F.col("cluster"), F.col(WEIGHT)).otherwise(0.0)) / F.sum(WEIGHT)).first()[0] or 0.0
+        if moved > MOVED:
+            centres = _centres(labelled, k)
+    return CategoricalModel(
+        cuisines.join(by_cuisine, F.col("index") == F.col("cuisine_pos"), "left").drop("cuisine_pos"),
+        names.join(by_name, F.col("index") == F.col("name_pos"), "left").drop("name_pos"),
+        n_cuisines,
+        n_names,
+        norms,
     )
-    model = categorical_stages(k, seed).fit(enc)
-    return CategoricalModel(cuisines, names, n_cuisines, n_names, model)
 
 
 def silhouette(labelled: DataFrame, features_col: str = "features") -> float | None:
     """Mean silhouette under squared Euclidean distance (exact, two passes).
 
     Returns None when fewer than two clusters are occupied, where the measure
-    is undefined. The evaluator broadcasts one dense sum vector per cluster,
-    so its memory is k x feature width; see ``silhouette_memory_bytes``.
+    is undefined. The evaluator broadcasts one dense sum vector per cluster, so it
+    suits narrow features; ``silhouette.one_hot_silhouette`` is for wide ones.
     """
     used = labelled.select("prediction").distinct().limit(2).count()
     if used < 2:
@@ -261,8 +328,3 @@ def silhouette(labelled: DataFrame, features_col: str = "features") -> float | N
         distanceMeasure="squaredEuclidean",
     )
     return float(evaluator.evaluate(labelled.withColumn("prediction", F.col("prediction").cast("double"))))
-
-
-def silhouette_memory_bytes(k: int, width: int) -> int:
-    """Size of the per-cluster sums the silhouette evaluator broadcasts."""
-    return 8 * k * (width + 2)

@@ -165,3 +165,25 @@ def test_numeric_segments_hold_their_nearest_rows(spark, small_dir, job):
     centres = np.stack([points[own == i].mean(0) for i in range(len(labels))])
     away = ((points[:, None, :] - centres[None]) ** 2).sum(-1)
     assert (away.min(1) >= away[np.arange(len(a)), own] - 1e-9).mean() >= 0.99
+
+
+def test_categorical_rows_are_nearest_their_own_centre(spark, small_dir):
+    """Distances to the mean features of every cluster, with plain one-hot vectors."""
+    a = segments.cluster_categorical(spark, small_dir).toPandas()
+    blocks = []
+    for column in ("cuisine_index", "name_index"):
+        one_hot = np.eye(a[column].max() + 1)[a[column]]
+        blocks.append(one_hot[:, :-1])
+    points = np.concatenate(blocks, axis=1)
+    labels, own = np.unique(a.prediction, return_inverse=True)
+    centres = np.stack([points[own == i].mean(0) for i in range(len(labels))])
+    away = (points**2).sum(1)[:, None] + (centres**2).sum(1)[None] - 2 * points @ centres.T
+    assert (away.min(1) >= away[np.arange(len(a)), own] - 1e-6).mean() >= 0.99
+    assert a.groupby(["cuisine_index", "name_index"]).prediction.nunique().max() == 1
+    assert a.prediction.between(0, 199).all() and len(labels) >= 50
+
+
+def test_categorical_fit_of_few_and_no_rows(spark):
+    rows = spark.createDataFrame([("A", "Cafe"), ("A", None), ("B", "Cafe")], "name string, cuisine string")
+    assert cl.fit_categorical(rows, k=5).transform(rows).where("prediction between 0 and 4").count() == 3
+    assert cl.fit_categorical(rows.limit(0), k=5).transform(rows.limit(0)).count() == 0

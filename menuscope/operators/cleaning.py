@@ -21,6 +21,7 @@ from menuscope.functions.numbers import (
     strip_white_space,
 )
 from menuscope.functions.text import trim_spaces
+from menuscope.sources.tables import RAW_LISTING_COLUMNS
 
 SENTINEL = "Invalid"
 CLEAN_COLUMNS = ["name", "address", "location", "price", "rating"]
@@ -125,6 +126,28 @@ def numeric_field_audit(raw: DataFrame, fields=("price", "rating", "votes")) ->
     return wide.select(stacked.alias("r")).select("r.*")
 
 
+HIGHEST_RATING = 5
+
+
+def repaired_listings(raw: DataFrame) -> DataFrame:
+    """Every raw row, with shifted records put right, and whether it was ``repaired``.
+
+    A comma inside an address can split it, which moves all later values one column to the
+    right and loses the votes. Such a row has a rating above the scale, in truth its price,
+    and no numeric price. The address is joined again and the other values move back.
+    """
+    shifted = F.coalesce((parse_double("rating") > HIGHEST_RATING) & ~F.isnan(parse_double("rating")), F.lit(False))
+    shifted = shifted & parse_double("price").isNull()
+    address = F.coalesce(F.concat("address", F.lit(", "), "location"), "address", "location")
+    moved = {"location": "cuisine", "cuisine": "top_dishes", "top_dishes": "price", "price": "rating", "rating": "votes"}
+    back = {"address": address, **{c: F.col(source) for c, source in moved.items()}, "votes": F.lit(None).cast("string")}
+    flagged = raw.select(*RAW_LISTING_COLUMNS, shifted.alias("repaired"))
+    return flagged.select(
+        *[F.when(F.col("repaired"), back[c]).otherwise(F.col(c)).alias(c) if c in back else c for c in RAW_LISTING_COLUMNS],
+        "repaired",
+    )
+
+
 def drop_missing(df: DataFrame, cols) -> DataFrame:
     """Drop rows with NULL or NaN in any of ``cols``."""
     return df.dropna(how="any", subset=list(cols))

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from menuscope.functions.numbers import parse_double
+from menuscope.functions.text import trim_spaces
 from menuscope.sources.tables import RAW_LISTING_COLUMNS
 
 
@@ -38,3 +40,30 @@ def merge_batches(batches) -> DataFrame:
     into one current table. Order and repetition of batches do not matter."""
     unioned = reduce(lambda x, y: x.unionByName(y), batches)
     return current_listings(unioned)
+
+
+def rating_trend(raw: DataFrame) -> DataFrame:
+    """Ratings per trimmed locality and week of the scrape (its Monday, in UTC).
+
+    Rows of one url and scrape time are one scrape, the last landed. ``rescrapes`` counts
+    scrapes of a url that had a rating before; ``avg_before`` and ``avg_after`` are their
+    mean ratings then and now. Scrapes without a numeric rating are left out.
+    """
+    fields = ["landed_at", "name", "address", "location", "cuisine", "top_dishes", "price", "rating"]
+    scrapes = raw.groupBy("url", "scraped_at").agg(F.max(F.struct(*fields)).alias("s"))
+    rated = scrapes.select("url", "scraped_at", trim_spaces("s.location").alias("location"), parse_double("s.rating").alias("rating"))
+    rated = rated.where("rating is not null and not isnan(rating)")
+    before = F.lag("rating").over(Window.partitionBy("url").orderBy("scraped_at"))
+    day = F.floor(F.unix_micros("scraped_at") / 86_400_000_000).cast("int")
+    monday = F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))  # day 0 was a Thursday
+    return (
+        rated.select("location", monday.alias("week"), "rating", before.alias("before"))
+        .groupBy("location", "week")
+        .agg(
+            F.count(F.lit(1)).alias("scrapes"),
+            F.avg("rating").alias("avg_rating"),
+            F.count("before").alias("rescrapes"),
+            F.avg("before").alias("avg_before"),
+            F.avg(F.when(F.col("before").isNotNull(), F.col("rating"))).alias("avg_after"),
+        )
+    )

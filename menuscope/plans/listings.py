@@ -51,6 +51,14 @@ def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.write_table(history.current_listings(raw), spark, "current_listings")
 
 
+def repaired_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.repaired_listings(listings_raw(spark, tables_dir))
+
+
+def location_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rating_trend(listings_raw(spark, tables_dir))
+
+
 def duplicate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.duplicate_rows(listings_raw(spark, tables_dir))
 

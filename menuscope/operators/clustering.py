@@ -311,6 +311,27 @@ def fit_categorical(rows: DataFrame, k: int = 200, seed: int = DEFAULT_SEED) ->
     )
 
 
+def pairs_together(labelled: DataFrame, first: str, second: str) -> DataFrame:
+    """How many pairs of rows share a cluster in one labelling, in another and in both.
+
+    Pairs are counted from cluster sizes, never formed: ``n`` rows make ``n (n - 1) / 2``.
+    """
+    cells = labelled.groupBy(F.col(first).alias("a"), F.col(second).alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(None).cast("int")
+    groups = [("all", none, none), ("first", F.col("a"), none), ("second", none, F.col("b")), ("both", F.col("a"), F.col("b"))]
+    each = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), x.alias("x"), y.alias("y")) for kind, x, y in groups]))
+    sizes = cells.select("n", each).groupBy("kind", "x", "y").agg(F.sum("n").alias("n"))
+
+    def total(kind: str, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.expr(value))), F.lit(0))
+
+    pairs = "n * (n - 1) div 2"
+    return sizes.agg(
+        total("all", "n").alias("rows"),
+        *[total(kind, pairs).alias(f"pairs_{kind}") for kind in ("first", "second", "both")],
+    ).withColumn("share", F.try_divide("pairs_both", "pairs_first"))
+
+
 def silhouette(labelled: DataFrame, features_col: str = "features") -> float | None:
     """Mean silhouette under squared Euclidean distance (exact, two passes).
 

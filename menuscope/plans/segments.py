@@ -286,6 +286,18 @@ def categorical_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_silhouette(spark, labelled, "categorical_silhouette")
 
 
+def categorical_cluster_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the cuisine-and-name segmentation from two seeds and count the pairs of rows
+    that stay together; the rows with both labels are written as a side table."""
+    rows = categorical_training_rows(spark, tables_dir)
+    labelled = rows
+    for name, seed in (("first", cl.DEFAULT_SEED), ("second", cl.DEFAULT_SEED + 1)):
+        model = cl.fit_categorical(rows, CATEGORICAL_K, seed)
+        labelled = model.transform(labelled).withColumnRenamed("prediction", name)
+    both = store.write_table(labelled.select("name", "cuisine", "first", "second"), spark, "categorical_stability_labels")
+    return cl.pairs_together(both, "first", "second")
+
+
 def _score(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     _, labelled = _categorical_run(spark, tables_dir)
     model = cl.CategoricalModel.load(spark, store.current_version(spark, "models", "categorical"))

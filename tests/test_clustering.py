@@ -187,3 +187,20 @@ def test_categorical_fit_of_few_and_no_rows(spark):
     rows = spark.createDataFrame([("A", "Cafe"), ("A", None), ("B", "Cafe")], "name string, cuisine string")
     assert cl.fit_categorical(rows, k=5).transform(rows).where("prediction between 0 and 4").count() == 3
     assert cl.fit_categorical(rows.limit(0), k=5).transform(rows.limit(0)).count() == 0
+
+
+def test_pairs_together_match_brute_force(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randrange(4), rnd.randrange(3)) for _ in range(60)]
+    pairs = [(x, y) for i, x in enumerate(rows) for y in rows[:i]]
+    first, second = sum(x[0] == y[0] for x, y in pairs), sum(x[1] == y[1] for x, y in pairs)
+    both = sum(x == y for x, y in pairs)
+    df = spark.createDataFrame(rows, "p int, q int")
+    assert tuple(cl.pairs_together(df, "p", "q").first()) == (60, first, second, both, both / first)
+    assert tuple(cl.pairs_together(df.limit(0), "p", "q").first()) == (0, 0, 0, 0, None)
+
+
+def test_stability_of_the_categorical_segmentation(spark, small_dir):
+    got = segments.categorical_cluster_stability(spark, small_dir).first()
+    assert got["rows"] == segments.categorical_training_rows(spark, small_dir).count()
+    assert 0 < got.pairs_both <= min(got.pairs_first, got.pairs_second)

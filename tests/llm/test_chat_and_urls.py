@@ -77,6 +77,13 @@ def test_templates_generalise_and_carry_labels(spark):
     assert found == {("/shop/*", True), ("/news/#", False), ("/about", False)}
 
 
+def test_a_rule_is_no_evidence_against_rare_sections_beside_it(spark):
+    paths = [f"en/{i}" for i in range(400)] + [f"{section}/{i}" for section in ("de", "es", "pt") for i in range(6)]
+    pages = spark.createDataFrame([(i, f"http://example.com/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    got = {(r.path.split("/")[1], r.verdict, r.template) for r in url_templates.judge_urls(pages).collect()}
+    assert got == {("en", "allow", "/en/#"), ("de", "block", "/de/#"), ("es", "allow", "/*/#"), ("pt", "allow", "/*/#")}
+
+
 def test_every_page_gets_a_verdict(spark):
     rows = [(1, "http://a.com/x/" + "y/" * 5000), (1, "http://a.com/x/" + "y/" * 5000), (None, None), (2, "://"), (3, "")]
     pages = spark.createDataFrame(rows, "page_id long, url string")

@@ -16,6 +16,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown.
 HIDDEN_TAGS = frozenset("head iframe noscript object script style svg template textarea title".split())
+# Elements that end together with all that is still open inside them.
+CLOSING_TAGS = BLOCK_TAGS | HIDDEN_TAGS
 # Elements that end when another of their kind begins.
 SELF_CLOSING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -59,11 +61,11 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
-            self._close(("p",), BLOCK_TAGS)
+            self._close(("p",), CLOSING_TAGS)
             if tag == "body":
                 self._close(("head",), frozenset())
             if tag in SELF_CLOSING:
-                self._close(SELF_CLOSING[tag], frozenset(("ul", "ol", "dl", "table", "select")))
+                self._close(SELF_CLOSING[tag], HIDDEN_TAGS | {"ul", "ol", "dl", "table", "select"})
         if tag == "br":
             self._text.append(" ")
         if tag not in VOID_TAGS:
@@ -77,7 +79,7 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
-        self._close((tag,), frozenset() if tag in BLOCK_TAGS else BLOCK_TAGS)
+        self._close((tag,), frozenset() if tag in CLOSING_TAGS else BLOCK_TAGS)
 
     def handle_data(self, data: str) -> None:
         if not any(tag in HIDDEN_TAGS for tag, _ in self._open):

@@ -44,6 +44,13 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in blocks] == ["a b", "c é", "d", "e", "f"]
 
 
+@pytest.mark.parametrize("hidden", ["<template><li>a</template>", "<noscript><p>a</noscript>", "<object><div><p>a</object>"])
+@pytest.mark.parametrize("before", ["", "<p>b", "<ul><li>b"])
+def test_hidden_elements_end_with_what_is_open_inside(before, hidden):
+    blocks = page_blocks(f"<body>{before}{hidden}<article><p>c</article>")
+    assert [b.text for b in blocks] == ["b"] * bool(before) + ["c"]
+
+
 def test_articles_of_real_layouts(spark, small_dir, labeller):
     for (html,) in spark.read.parquet(f"{small_dir}/pages.parquet").select("html").collect():
         want = "\n".join(b.text for b in page_blocks(html) if "article" in b.path)

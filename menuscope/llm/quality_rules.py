@@ -39,21 +39,30 @@ def _repeated_words(grams: Column) -> Column:
     """How many words stand in a three-word window found twice or more.
 
     Each window becomes one number, part of its hash above its position, because
-    plain numbers sort fast; neighbours are then compared by their whole hashes.
+    plain numbers sort fast; neighbours are then compared by their whole hashes. Where
+    different windows share that part, which long texts have, whole hashes are sorted.
     """
-    low = (1 << _POSITION_BITS) - 1
 
-    def covered(ranked: Column) -> Column:
+    def covered(order: Column) -> Column:
         def same(one: Column, other: Column) -> Column:
-            twin = F.get(grams, one.bitwiseAND(low).cast("int")) == F.get(grams, other.bitwiseAND(low).cast("int"))
-            return F.coalesce(twin, F.lit(False))
+            return F.coalesce(F.get(grams, one) == F.get(grams, other), F.lit(False))
 
-        twins = F.filter(ranked, lambda e, i: same(e, F.get(ranked, i - 1)) | same(e, F.get(ranked, i + 1)))
-        spread = F.transform(twins, lambda e: F.array(*[e.bitwiseAND(low) + k for k in range(3)]))
+        twins = F.filter(order, lambda p, i: same(p, F.get(order, i - 1)) | same(p, F.get(order, i + 1)))
+        spread = F.transform(twins, lambda p: F.array(*[p + k for k in range(3)]))
         return F.size(F.array_distinct(F.flatten(spread)))
 
-    ranked = F.sort_array(F.transform(grams, lambda h, i: F.shiftleft(h, _POSITION_BITS).bitwiseOR(i.cast("long"))))
-    return F.when(F.size(F.array_distinct(grams)) == F.size(grams), 0).otherwise(let(ranked, covered))
+    def part(h: Column) -> Column:
+        return F.shiftleft(h, _POSITION_BITS)
+
+    low = (1 << _POSITION_BITS) - 1
+    by_part = F.sort_array(F.transform(grams, lambda h, i: part(h).bitwiseOR(i.cast("long"))))
+    by_hash = F.sort_array(F.transform(grams, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    windows, parts = F.size(F.array_distinct(grams)), F.size(F.array_distinct(F.transform(grams, part)))
+    return (
+        F.when(windows == F.size(grams), 0)
+        .when(windows == parts, let(F.transform(by_part, lambda e: e.bitwiseAND(low).cast("int")), covered))
+        .otherwise(let(F.transform(by_hash, lambda e: e["at"]), covered))
+    )
 
 
 def _word_facts(text: Column) -> Column:

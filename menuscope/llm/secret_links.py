@@ -4,13 +4,12 @@ Three kinds of span count wherever they stand: assignments to a secret-like name
 (``assign``), cloud access identifiers (``access``) and long hexadecimal strings
 (``hex``). Many credentials come in parts that mean little alone: a client
 identifier, an unlabelled random string, a service address. These weak candidates
-are joined by intervals within a scope, a paragraph of the text: a secret is
-reported only when an identifier or an address lies within ``REACH`` characters of
-it in the same paragraph, and those two only when a secret does.
+are joined within a scope, a paragraph of the text: a secret is reported only when an
+identifier or an address stands in the same paragraph, however far away, and those two
+only when a secret does.
 
-The interval join is a sweep: candidates are exploded and sorted by position, and
-each looks at the last end before it and the next start after it of the other parts.
-No pairs are formed, and texts without candidates cost one scan.
+The join is one pass over the candidates of each paragraph, which learns what parts it
+holds. No pairs are formed, and texts without candidates cost one scan.
 
 Defined cases: a NULL or empty text has no spans; repeated rows each get the same
 result; positions are code points, the end exclusive.
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from menuscope.llm.common import row_key
 from menuscope.sources.tables import read_table
 
-REACH = 200
 MASK = "[SECRET]"
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -89,21 +87,11 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
 
 def _linked(candidates: DataFrame) -> DataFrame:
-    """The base kinds, and the weak candidates with a complementary part near by."""
-    scope = Window.partitionBy("_key", "scope").orderBy("start", "end", "kind")
-    before, after = scope.rowsBetween(Window.unboundedPreceding, -1), scope.rowsBetween(1, Window.unboundedFollowing)
+    """The base kinds, and the weak candidates with a complementary part in their scope."""
+    scope = Window.partitionBy("_key", "scope")
     secret = F.col("part") == "secret"
-
-    def near(other: Column) -> Column:
-        last = F.max(F.when(other, F.col("end"))).over(before)
-        following = F.min(F.when(other, F.col("start"))).over(after)
-        return F.coalesce(last >= F.col("start") - REACH, F.lit(False)) | F.coalesce(
-            following <= F.col("end") + REACH, F.lit(False)
-        )
-
-    return candidates.withColumn("by_secret", near(secret)).withColumn("by_other", near(~secret)).where(
-        F.col("kind").isin(BASE) | F.when(secret, F.col("by_other")).otherwise(F.col("by_secret"))
-    )
+    found = candidates.withColumn("by_secret", F.max(secret).over(scope)).withColumn("by_other", F.max(~secret).over(scope))
+    return found.where(F.col("kind").isin(BASE) | F.when(secret, F.col("by_other")).otherwise(F.col("by_secret")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,14 @@ def test_a_rule_is_no_evidence_against_rare_sections_beside_it(spark):
     assert got == {("en", "allow", "/en/#"), ("de", "block", "/de/#"), ("es", "allow", "/*/#"), ("pt", "allow", "/*/#")}
 
 
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    rows = [("h", f"/a/b/c/d/e/f/{section}/{i}", section == "bad") for section in ("bad", "good") for i in range(20)]
+    pages = spark.createDataFrame(rows, "host string, path string, blocked boolean")
+    got = url_templates.path_templates(pages.withColumn("shape", url_templates.path_shape(pages["path"])))
+    found = {(r.template, r.blocked_share >= url_templates.MAX_BLOCKED) for r in got.collect()}
+    assert found == {("/a/b/c/d/e/f/bad/#", True), ("/a/b/c/d/e/f/good/#", False)}
+
+
 def test_every_page_gets_a_verdict(spark):
     rows = [(1, "http://a.com/x/" + "y/" * 5000), (1, "http://a.com/x/" + "y/" * 5000), (None, None), (2, "://"), (3, "")]
     pages = spark.createDataFrame(rows, "page_id long, url string")

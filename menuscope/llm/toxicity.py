@@ -74,16 +74,24 @@ def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The letters of all texts as numbers, where each sentence starts among them, and the
     number of each sentence's text. Every text has a sentence, if an empty one."""
     lowered = [t.lower() for t in texts]
-    code = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    # Marks after each text keep subsequences from running into the next one.
+    code = np.frombuffer("".join(t + "\n" * _REACH for t in lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     symbol = _symbol_table()[np.minimum(code, 0xFFFF)]
+    ends = np.cumsum([len(t) + _REACH for t in lowered])
+    text_start = np.r_[0, ends[:-1]]
+    after = np.zeros(len(code), dtype=bool)
+    after[ends[:, None] - np.arange(1, _REACH + 1)] = True
+    symbol[after] = _SYMBOLS
     at = np.arange(len(code))
     first = np.zeros(len(code), dtype=bool)  # whether a sentence starts here
-    text_start = np.cumsum([0, *(len(t) + 1 for t in lowered[:-1])])
     stop = (code == 46) | (code == 33) | (code == 63)  # . ! ?
     first[1:] = (code[:-1] == 10) | ((symbol[1:] == 1) & stop[:-1])
     first[text_start] = True
     since = at - np.maximum.accumulate(np.where(first, at, 0))
-    starts = np.flatnonzero(first | (since % LONGEST == 0))
+    first |= since % LONGEST == 0
+    first[after] = False
+    first[text_start] = True
+    starts = np.flatnonzero(first)
     # Nothing for what is no letter, one white space for each run, none between single letters.
     kept = symbol > 0
     blank = np.r_[0, symbol[kept]] == 1

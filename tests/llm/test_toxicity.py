@@ -60,7 +60,7 @@ def test_kernel_counts_common_subsequences():
 
 
 def test_texts_in_any_company_score_the_same(learnt):
-    texts = [toxic_prose(1), "", prose(5, 400), "!!! ???", "x" * 1000, toxic_prose(2)]
+    texts = [toxic_prose(1), "", prose(5, 400), "!!! ???", "x" * 1000, toxic_prose(2), "a blorg", "face", "", "snivel wit\n"]
     assert np.allclose(learnt.score(texts), [learnt.score([t])[0] for t in texts], atol=1e-5)
 
 

@@ -135,7 +135,7 @@ class Landmarks:
     def __init__(self, chosen: list[str]):
         cells: dict[int, dict[int, float]] = {}
         for i, word in enumerate(chosen):
-            symbol, _, _ = symbols([f" {word} "])
+            symbol = symbols([f" {word} "])[0][:-_REACH]
             for places, (_, numbers, weight) in zip(PLACES, subsequences(symbol)):
                 for number in numbers[: -places[-1]].tolist():
                     cells.setdefault(number, {}).setdefault(i, 0.0)

@@ -179,7 +179,7 @@ class Landmarks:
 def fit_machine(points: np.ndarray, positive: np.ndarray, penalty: float = 0.03) -> np.ndarray:
     """Weights and bias of a linear machine with squared hinge loss, both classes counting
     the same in total. Newton's method; each step solves a system as wide as the points."""
-    x = np.c_[points, np.ones(len(points))].astype(np.float64)
+    x = np.c_[points, np.ones(len(points), points.dtype)]
     y = np.where(positive, 1.0, -1.0)
     cost = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
     ridge = np.r_[np.full(points.shape[1], penalty), 1e-9]
@@ -190,7 +190,7 @@ def fit_machine(points: np.ndarray, positive: np.ndarray, penalty: float = 0.03)
     w = np.zeros(x.shape[1])
     for _ in range(50):
         wrong = y * (x @ w) < 1
-        a = x[wrong] * cost[wrong, None]
+        a = x[wrong] * cost[wrong, None].astype(x.dtype)
         goal = np.linalg.solve(a.T @ x[wrong] + np.diag(ridge), a.T @ y[wrong])
         step = 1.0
         while step > 1e-4 and loss(w + step * (goal - w)) > loss(w):
@@ -236,7 +236,7 @@ def learn(landmarks: Landmarks, vectors: np.ndarray, document: np.ndarray, toxic
     value, axis = np.linalg.eigh(own @ own.T)
     used = value > 1e-6 * value[-1]
     root = axis[:, used] / np.sqrt(value[used])
-    points = vectors @ root
+    points = vectors @ root.astype(np.float32)
     # First guess: the sentences of each toxic document that are most like the landmarks.
     margin = vectors.sum(axis=1)
     for _ in range(ROUNDS):
@@ -283,15 +283,15 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         for batch in batches:
             for part in _parts(batch):
                 vectors, text = landmarks.nearest(part["text"].tolist(), SENTENCES)
-                yield part.iloc[text][["doc_id", "toxic"]].assign(vector=list(vectors))
+                yield part.iloc[text][["doc_id", "toxic"]].assign(vector=[v.tobytes() for v in vectors])
 
     if not len(landmarks.numbers):
         return Model()
-    rows = examples.mapInPandas(describe, "doc_id long, toxic int, vector array<float>").toPandas()
+    rows = examples.mapInPandas(describe, "doc_id long, toxic int, vector binary").toPandas()
     toxic = rows["toxic"].to_numpy() > 0
     if toxic.all() or not toxic.any():
         return Model()
-    vectors = np.stack(rows["vector"])
+    vectors = np.frombuffer(b"".join(rows["vector"]), dtype=np.float32).reshape(len(rows), -1)
     order = np.lexsort((*vectors.T[:3], rows["doc_id"].to_numpy()))  # the same whatever task was first
     model = learn(landmarks, vectors[order], rows["doc_id"].to_numpy()[order], toxic[order])
     known = _mapped(examples, model.facts, ["toxic"], "highest double, mean double").toPandas()

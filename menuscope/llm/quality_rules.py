@@ -117,12 +117,12 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS) -> lis
 
     A bucket's trusted count is compared with the count it would have by its share of
     the raw corpus, both smoothed, so n-grams too rare to tell weigh next to nothing.
-    The raw counts cover every document, the trusted counts every trusted one. Spark
-    broadcasts the trusted ids while they are few and shuffles by id beyond that.
+    The raw counts cover every document, the trusted counts every trusted one. Both sides
+    are shuffled by id once, at every size.
     """
     counts = (
         docs.select("doc_id", "text")
-        .join(trusted_ids(labels), F.col("doc_id") == F.col("_trusted_id"), "left")
+        .join(trusted_ids(labels).hint("merge"), F.col("doc_id") == F.col("_trusted_id"), "left")
         .select(F.col("_trusted_id").isNotNull().alias("good"), F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
         .groupBy("good", "bucket")
         .count()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from menuscope.operators import cleaning, history, profiling, unnest
 from menuscope.sources import store
-from menuscope.sources.tables import listings_raw
+from menuscope.sources.keyed_table import KeyedTable, buckets_for
+from menuscope.sources.tables import LISTINGS_RAW, listings_raw, table_path
 
 # Locality, cuisine word and name suffix used by the exploration reports.
 FOCUS_LOCATION = "Central Bazaar"
@@ -47,8 +48,28 @@ def numeric_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the raw table, as one batch, into the current listings table."""
-    raw = listings_raw(spark, tables_dir)
-    return store.write_table(history.current_listings(raw), spark, "current_listings")
+    table = stored_table(spark, tables_dir, "current_listings", "url")
+    return table.merge(history.current_listings(listings_raw(spark, tables_dir)), history.current_listings)
+
+
+def stored_table(spark: SparkSession, tables_dir: str, name: str, key: str) -> KeyedTable:
+    """The stored table ``name`` that belongs to this folder's raw listings."""
+    path = table_path(tables_dir, LISTINGS_RAW)
+    return KeyedTable(spark, f"{name}/{store.source_digest(spark, path)}", key, buckets_for(spark, path))
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the raw table, as one batch, into the stored scrapes of all listings, and
+    return the versions they make. Another batch, late rows included, can follow at any time."""
+    table = stored_table(spark, tables_dir, "listing_scrapes", "url")
+    return history.versions(table.merge(history.scrapes(listings_raw(spark, tables_dir)), history.scrapes))
+
+
+def distinct_names_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the raw table into the stored sketches, one per week, and answer every span of
+    weeks from these."""
+    table = stored_table(spark, tables_dir, "weekly_names", "week")
+    return history.names_by_span(table.merge(history.name_sketches(listings_raw(spark, tables_dir)), history.merged_sketches))
 
 
 def repaired_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

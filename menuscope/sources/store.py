@@ -63,6 +63,23 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(location)] if files.exists(location) else []
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder."""
+    location, files = _file_system(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def source_digest(spark: SparkSession, path: str, by_content: bool = False) -> str:
+    """A short name for a table's source: its full path and, if asked for, the names, sizes
+    and times of its files, so that a source that has changed gets another name."""
+    location, files = _file_system(spark, path)
+    facts = [files.makeQualified(location).toString()]
+    if by_content:
+        listing = files.listStatus(location)
+        facts += sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in listing)
+    return hashlib.sha1("\n".join(facts).encode("utf-8")).hexdigest()[:12]
+
+
 def _new_version(spark: SparkSession, kind: str, name: str) -> str:
     return f"{shared_root(spark)}/{kind}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -93,6 +110,14 @@ def current_version(spark: SparkSession, kind: str, name: str) -> str:
     raise FileNotFoundError(f"no complete version of {name} in {folder}")
 
 
+def has_version(spark: SparkSession, kind: str, name: str) -> bool:
+    """Whether a table or model has been stored under this name."""
+    try:
+        return bool(current_version(spark, kind, name))
+    except FileNotFoundError:
+        return False
+
+
 def stream_location(spark: SparkSession, name: str, folder: str, pattern: str) -> str:
     """State folder of one stream job over one source; a new source gets a new
     folder, so a checkpoint is never resumed against different input. The source is

@@ -9,6 +9,7 @@ from menuscope.operators import cleaning, history
 from menuscope.operators import clustering as cl
 from menuscope.functions.text import trim_spaces
 from menuscope.sources import scraped_csv, store
+from menuscope.sources.keyed_table import KeyedTable, buckets_for
 from menuscope.sources.tables import LISTINGS_RAW, SCORE_REQUESTS, SCRAPE_FILES, table_path
 
 LATE_AFTER = "48 hours"
@@ -135,21 +136,19 @@ def current_listings_stream(
 ) -> DataFrame:
     """Current record per url, merged from the scrape stream.
 
-    Each batch is merged into the table the batch before it left, and the result is
-    written under the batch's id. The rule (latest scrape, then latest landing) is
-    order-free and idempotent, so late and repeated rows are handled and a replayed
-    batch changes nothing.
+    Each batch is merged into a stored table and rewrites only the parts that hold its
+    urls. The rule (latest scrape, then latest landing) is order-free and idempotent, so
+    late and repeated rows are handled and a replayed batch changes nothing.
     """
     loc = _location(spark, "current_listings", source_dir, pattern)
     raw = read_stream(spark, source_dir, pattern, max_files_per_trigger)
+    table = KeyedTable(spark, f"stream_current_listings/{loc.rsplit('/', 1)[-1]}", "url", buckets_for(spark, source_dir))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        done = [int(b) for b in store.children(spark, f"{loc}/current") if int(b) < batch_id]
-        stored = [spark.read.parquet(f"{loc}/current/{max(done)}")] if done else []
-        history.merge_batches([*stored, batch]).write.mode("overwrite").parquet(f"{loc}/current/{batch_id}")
+        table.merge(history.current_listings(batch), history.current_listings)
 
     run_available(raw.writeStream.foreachBatch(merge_batch), f"{loc}/checkpoint")
-    return spark.read.parquet(f"{loc}/current/{max(map(int, store.children(spark, f'{loc}/current')))}")
+    return table.read()
 
 
 def ingest_files_stream(

@@ -86,6 +86,14 @@ def numeric_pipeline(k: int, scaling: str = "standard", seed: int = DEFAULT_SEED
     return Pipeline(stages=stages)
 
 
+def weighted_inputs(rows: DataFrame, inputs) -> DataFrame:
+    """Distinct ``inputs`` with their row count. They are few beside the rows, so adaptive
+    execution would put them into one partition; k-means passes over them again and again,
+    so they are spread over all cores."""
+    distinct = rows.groupBy(*inputs).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    return distinct.repartition(rows.sparkSession.sparkContext.defaultParallelism, *inputs)
+
+
 def fit_weighted(pipeline: Pipeline, rows: DataFrame, inputs) -> PipelineModel:
     """Fit a stage chain that ends in k-means.
 
@@ -95,8 +103,7 @@ def fit_weighted(pipeline: Pipeline, rows: DataFrame, inputs) -> PipelineModel:
     """
     stages = pipeline.getStages()
     feature_model = Pipeline(stages=stages[:-1]).fit(rows)
-    distinct = rows.groupBy(*inputs).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
-    train = feature_model.transform(distinct)
+    train = feature_model.transform(weighted_inputs(rows, inputs))
     km_model = stages[-1].fit(train)
     return PipelineModel(stages=[*feature_model.stages, km_model])
 
@@ -105,9 +112,9 @@ def clustered_vector_col(model: PipelineModel) -> str:
     return model.stages[-1].getFeaturesCol()
 
 
-def label_numeric(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def label_numeric(model: PipelineModel, rows: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Label rows with a fitted numeric segmentation; the clustered vector is
-    expanded to f_location, f_price, f_rating."""
+    expanded to f_location, f_price, f_rating. ``carried`` columns come along."""
     out = model.transform(rows)
     vec = clustered_vector_col(model)
     out = feat.vector_columns(out, vec, ["f_location", "f_price", "f_rating"])
@@ -122,6 +129,7 @@ def label_numeric(model: PipelineModel, rows: DataFrame) -> DataFrame:
         "f_price",
         "f_rating",
         "prediction",
+        *carried,
     )
 
 

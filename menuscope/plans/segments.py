@@ -3,17 +3,22 @@ rows and answer similarity lookups."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from menuscope.functions.numbers import parse_double
+from menuscope.functions.text import trim_spaces
 from menuscope.operators import clustering as cl
 from menuscope.operators import features as feat
+from menuscope.operators import saved_segments as saved
 from menuscope.operators import reports, similarity, unnest
 from menuscope.operators.silhouette import one_hot_silhouette
 from menuscope.operators.cleaning import clean_listings
 from menuscope.sources import store
-from menuscope.sources.tables import listings_raw, score_requests, similarity_probes
+from menuscope.sources.tables import LISTINGS_RAW, listings_raw, score_requests, similarity_probes, table_path
 
 # k values of the segmentations.
 CATEGORICAL_K = 200
@@ -145,29 +150,20 @@ def min_max_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- numeric segmentations ----------------------------------------------------
 
 
-def _segment_numeric(
-    spark: SparkSession, tables_dir: str, k: int, scaling: str, name: str, persist: bool = False
-) -> DataFrame:
-    rows, dictionary = indexed_training_rows(spark, tables_dir)
-    pipeline = cl.numeric_pipeline(k, scaling)
-    if persist:
-        path = store.model_location(spark, f"{name}_pipeline")
-        pipeline = cl.save_pipeline(pipeline, path)
-        store.publish(spark, path)
-    model = cl.fit_weighted(pipeline, rows, cl.NUMERIC_INPUTS)
-    if persist:
-        path = store.model_location(spark, f"{name}_model")
-        model = cl.save_model(model, path)
-        dictionary.write.parquet(f"{path}/location_dictionary")
-        store.publish(spark, path)
-    labelled = cl.label_numeric(model, rows)
-    return store.write_table(labelled, spark, name)
+def _segments_name(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a segmentation of this folder's listings, as they are now, is filed."""
+    return f"{name}/{store.source_digest(spark, table_path(tables_dir, LISTINGS_RAW), by_content=True)}"
+
+
+def _segment_numeric(spark: SparkSession, tables_dir: str, k: int, scaling: str, name: str) -> DataFrame:
+    rows = numeric_training_rows(spark, tables_dir)
+    return saved.fit_segments(rows, k, scaling, _segments_name(spark, tables_dir, name)).labelled
 
 
 def cluster_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment on standardised features (k=500); the stage chain and the fitted
     model are saved and reloaded, and the reloaded model labels the rows."""
-    return _segment_numeric(spark, tables_dir, STANDARDIZED_K, "standard", "cluster_standardized", True)
+    return _segment_numeric(spark, tables_dir, STANDARDIZED_K, "standard", "cluster_standardized")
 
 
 def cluster_unscaled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,56 +180,103 @@ def cluster_scaled_normalized(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def normalized_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-sum segmentation with k=3000, reported as counts per (cluster,
-    price, rating, location); the labelled rows are written as a side table."""
-    labelled = _segment_numeric(spark, tables_dir, REPORT_K, "l1", "normalized_k3000_labels")
+    price, rating, location); the labelled rows are stored with the model."""
+    labelled = _segment_numeric(spark, tables_dir, REPORT_K, "l1", "normalized_report")
     return reports.cluster_full_profile(labelled, None)
 
 
 def k_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS) -> DataFrame:
-    """Refit the unit-sum segmentation for several k and compare them.
+    """Refit the unit-sum segmentation for several k and compare them, one row per k and
+    occupied cluster: its rows, localities, mean price and mean rating. ``clusters`` and
+    ``cost`` describe the whole fit, whose model stays stored at ``model``.
 
-    The feature stages are fitted once and the weighted distinct feature rows
-    are written once; every k then trains on that table. One row per k:
-    clusters occupied by the training rows, the largest and smallest cluster,
-    and the weighted training cost.
+    The features are built once, for distinct inputs with their row count; every k trains
+    on that table and is profiled from it.
     """
     rows, _ = indexed_training_rows(spark, tables_dir)
     base = cl.numeric_pipeline(ks[0], "l1").getStages()
-    feature_model = Pipeline(stages=base[:-1]).fit(rows)
-    distinct = rows.groupBy(*cl.NUMERIC_INPUTS).agg(F.count(F.lit(1)).cast("double").alias(cl.WEIGHT))
-    train = store.write_table(
-        feature_model.transform(distinct).select(*cl.NUMERIC_INPUTS, "normalized", cl.WEIGHT),
-        spark,
-        "k_sweep_features",
-    )
-    results = []
+    features = Pipeline(stages=base[:-1]).fit(rows).transform(cl.weighted_inputs(rows, cl.NUMERIC_INPUTS))
+    train = store.write_table(features.select(*cl.NUMERIC_INPUTS, "normalized", cl.WEIGHT), spark, "k_sweep_features")
+    train = train.repartition(spark.sparkContext.defaultParallelism, *cl.NUMERIC_INPUTS)
+    weighted = {f"avg_{c}": F.sum(F.col(c) * F.col(cl.WEIGHT)) / F.sum(cl.WEIGHT) for c in ("price", "rating")}
+    profiles = []
     for k in ks:
         model = cl.kmeans(k, "normalized").fit(train)
-        sizes = (
+        path = store.model_location(spark, _segments_name(spark, tables_dir, f"k_sweep_{k}"))
+        model.save(f"{path}/kmeans")
+        store.publish(spark, path)
+        clusters = (
             model.transform(train)
             .groupBy("prediction")
-            .agg(F.sum(cl.WEIGHT).cast("bigint").alias("rows"))
+            .agg(
+                F.sum(cl.WEIGHT).cast("bigint").alias("rows"),
+                F.countDistinct("location_index").alias("locations"),
+                *[v.alias(c) for c, v in weighted.items()],
+            )
         )
-        summary = sizes.agg(
-            F.lit(k).alias("k"),
-            F.count(F.lit(1)).alias("occupied_clusters"),
-            F.max("rows").alias("largest_cluster_rows"),
-            F.min("rows").alias("smallest_cluster_rows"),
-            F.sum("rows").alias("rows"),
-        ).withColumn("training_cost", F.lit(float(model.summary.trainingCost)))
-        results.append(summary)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return store.write_table(out, spark, "k_sweep")
+        of_fit = {"k": F.lit(k), "clusters": F.lit(clusters.count()), "cost": F.lit(float(model.summary.trainingCost)), "model": F.lit(path)}
+        profiles.append(clusters.withColumns(of_fit))
+    return store.write_table(reduce(DataFrame.unionByName, profiles), spark, "k_sweep")
+
+
+# --- reports on the stored segmentation ----------------------------------------------
+
+
+def stored_segments(spark: SparkSession, tables_dir: str) -> saved.SavedSegments:
+    """The standardised segmentation last stored for these listings; it is made now only
+    if there is none."""
+    name = _segments_name(spark, tables_dir, "cluster_standardized")
+    if saved.find_segments(spark, name) is None:
+        cluster_standardized(spark, tables_dir)
+    return saved.find_segments(spark, name)
+
+
+def saved_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cluster's localities, their prices and their best-rated listing."""
+    return saved.location_report(stored_segments(spark, tables_dir).labelled)
+
+
+def cluster_profile_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of labelled rows at every level of cluster, locality, price and rating."""
+    return saved.profile_cube(stored_segments(spark, tables_dir).labelled)
+
+
+def segment_incomplete_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A cluster for every raw row that the segmentation could not learn from, judged by the
+    values it does have."""
+    segments = stored_segments(spark, tables_dir)
+    numbers = {c: F.when(~F.isnan(parse_double(c)), parse_double(c)) for c in ("price", "rating")}
+    raw = listings_raw(spark, tables_dir).select(
+        "url", trim_spaces("location").alias("location"), *[v.alias(c) for c, v in numbers.items()]
+    )
+    incomplete = raw.where("location is null or price is null or rating is null")
+    return saved.nearest_centre(segments.with_features(incomplete), saved.centres(segments.labelled))
+
+
+def segment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's cluster at every usable scrape but its first, beside the one before."""
+    segments = stored_segments(spark, tables_dir)
+    last = F.max(F.struct("landed_at", "location", "price", "rating")).alias("s")
+    scrapes = listings_raw(spark, tables_dir).groupBy("url", "scraped_at").agg(last).select("url", "scraped_at", "s.*")
+    # Cleaning expects all text columns; only the ones kept here matter.
+    named = scrapes.withColumns({"name": F.lit(None).cast("string"), "address": F.lit(None).cast("string")})
+    used = cl.training_rows(clean_listings(named, keep=("url", "scraped_at")))
+    indexed = feat.apply_dictionary(used, segments.dictionary, "location", "location_index", "null")
+    facts = ("location", "price", "rating", "prediction")
+    now = segments.model.transform(indexed).select("url", "scraped_at", *facts)
+    before = F.lag(F.struct("scraped_at", *facts)).over(Window.partitionBy("url").orderBy("scraped_at"))
+    moved = now.withColumn("old", before).where("old is not null")
+    return moved.select(
+        "url", "scraped_at", F.col("old.scraped_at").alias("old_scraped_at"), *facts, *[F.col(f"old.{c}").alias(f"old_{c}") for c in facts]
+    )
 
 
 # --- categorical segmentation, scoring and lookups ----------------------------
 
 
-def _categorical_run(spark: SparkSession, tables_dir: str) -> tuple[cl.CategoricalModel, DataFrame]:
-    """Fit the cuisine-and-name segmentation (k=200), save its dictionaries and
-    stages, and write the labelled listing-cuisine table."""
+def _categorical_run(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Fit the cuisine-and-name segmentation (k=200), save it and write the labelled
+    listing-cuisine table; returns the model's path and that table."""
     rows = categorical_training_rows(spark, tables_dir)
     model = cl.fit_categorical(rows, CATEGORICAL_K)
     path = store.model_location(spark, "categorical")
@@ -251,12 +294,12 @@ def _categorical_run(spark: SparkSession, tables_dir: str) -> tuple[cl.Categoric
         (c_width + n_pos).alias("name_pos"),
         "prediction",
     )
-    return model, store.write_table(labelled, spark, "categorical_labels")
+    return path, store.write_table(labelled, spark, "categorical_labels")
 
 
-def train_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and save the categorical segmentation; returns its labelled rows."""
-    return _categorical_run(spark, tables_dir)[1]
+def train_categorical(spark: SparkSession, tables_dir: str) -> str:
+    """Fit and save the categorical segmentation; returns the path of its model."""
+    return _categorical_run(spark, tables_dir)[0]
 
 
 def cluster_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,8 +342,8 @@ def categorical_cluster_stability(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _score(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    _, labelled = _categorical_run(spark, tables_dir)
-    model = cl.CategoricalModel.load(spark, store.current_version(spark, "models", "categorical"))
+    path, labelled = _categorical_run(spark, tables_dir)
+    model = cl.CategoricalModel.load(spark, path)
     requests = score_requests(spark, tables_dir).select("request_id", "name", "cuisine")
     scored = model.transform(requests).select("request_id", "name", "cuisine", "prediction")
     return store.write_table(scored, spark, "request_predictions"), labelled

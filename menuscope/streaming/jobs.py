@@ -226,8 +226,7 @@ def stream_score_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _source(spark, tables_dir, SCORE_REQUESTS)
     chosen = f"{_location(spark, 'score_requests', *source)}/model"
     if not store.is_folder(spark, chosen):
-        segments.train_categorical(spark, tables_dir)
-        path = store.current_version(spark, "models", "categorical")
+        path = segments.train_categorical(spark, tables_dir)
         spark.createDataFrame([(path,)], "path string").coalesce(1).write.parquet(chosen)
     model = cl.CategoricalModel.load(spark, spark.read.parquet(chosen).first().path)
     return score_requests_stream(spark, model, *source)

@@ -146,8 +146,3 @@ def repaired_listings(raw: DataFrame) -> DataFrame:
         *[F.when(F.col("repaired"), back[c]).otherwise(F.col(c)).alias(c) if c in back else c for c in RAW_LISTING_COLUMNS],
         "repaired",
     )
-
-
-def drop_missing(df: DataFrame, cols) -> DataFrame:
-    """Drop rows with NULL or NaN in any of ``cols``."""
-    return df.dropna(how="any", subset=list(cols))

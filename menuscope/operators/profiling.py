@@ -67,12 +67,6 @@ def location_group_size(raw: DataFrame) -> DataFrame:
     return attach_group_size(raw.select("url", "name", "location"), "location", "location_rows")
 
 
-def window_group_size(df: DataFrame, key: str, name: str = "count") -> DataFrame:
-    """The window form of ``attach_group_size``: ``count(1) over (partition by key)``.
-    Kept for small or evenly spread keys; one task buffers each key's rows."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(key)))
-
-
 def location_listing_votes(raw: DataFrame, location: str) -> DataFrame:
     """Name, address and integer vote count of listings filed exactly under
     ``location``."""

@@ -1,16 +1,19 @@
-"""Similarity lookups: "similar" means "in the same segment".
+"""Similarity lookups, by segment and by menu.
 
-Both lookups are equi-joins on the cluster id. The probe side is reduced to
-distinct (probe, cluster) pairs first - at most one row per probe and
-cluster - and the catalogue side to distinct (cluster, name) pairs, so the
+By segment, "similar" means "in the same segment". These lookups are equi-joins on the
+cluster id. The probe side is reduced to distinct (probe, cluster) pairs first - at most one
+row per probe and cluster - and the catalogue side to distinct (cluster, name) pairs, so the
 join output is exactly the answer and no pair of listings is ever formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from menuscope.functions.text import split_list, trim_spaces
+from menuscope.operators.cleaning import SENTINEL
+
 
 def similar_listings(labelled: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe (probe_id, name, cuisine), the distinct names of labelled
@@ -37,3 +40,44 @@ def names_in_predicted_clusters(labelled: DataFrame, scored: DataFrame) -> DataF
     per_cluster = scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("requests"))
     members = labelled.where(F.col("name").isNotNull()).select("prediction", "name").distinct()
     return members.join(per_cluster, "prediction").select("prediction", "name", "requests")
+
+
+SALTS = 16  # parts that the restaurants of one cuisine are spread over
+MENU_FIELDS = (("c", "cuisine"), ("d", "top_dishes"))
+
+
+def menus(raw: DataFrame) -> DataFrame:
+    """Each restaurant (trimmed name) with its menu: the distinct cuisines and dishes of all
+    its rows, each led by a letter for its field, so equal texts of both fields differ."""
+
+    def tokens(letter: str, field: str) -> Column:
+        known = F.filter(F.transform(split_list(field), trim_spaces), lambda t: (t != "") & (t != SENTINEL))
+        return F.coalesce(F.transform(known, lambda t: F.concat(F.lit(letter), t)), F.array().cast("array<string>"))
+
+    named = raw.select(trim_spaces("name").alias("name"), F.concat(*[tokens(*f) for f in MENU_FIELDS]).alias("menu")).where("name <> ''")
+    return named.groupBy("name").agg(F.array_distinct(F.flatten(F.collect_set("menu"))).alias("menu"))
+
+
+def recommendations(raw: DataFrame, probes: DataFrame, most: int = 10) -> DataFrame:
+    """For each probe (probe_id, name, cuisine), the restaurants of that cuisine whose menus
+    are most like the probed one's: shared elements divided by all elements of both.
+
+    An index from cuisine to restaurants gives the candidates. A common cuisine has very
+    many, so its entries are spread over ``SALTS`` keys and its probes copied to each. Every
+    task keeps its own best few per probe before these are ranked together. Equal probes are
+    answered once.
+    """
+    cuisines = F.filter("menu", lambda e: e.startswith("c"))
+    index = menus(raw).select("name", "menu", F.explode(cuisines).alias("cuisine"))
+    salted = index.withColumn("salt", F.pmod(F.xxhash64("name"), F.lit(SALTS)).cast("int"))
+    asked = probes.select("probe_id", trim_spaces("name").alias("name"), F.concat(F.lit("c"), trim_spaces("cuisine")).alias("cuisine"))
+    answered = asked.select("name", "cuisine").distinct().join(index, ["name", "cuisine"])
+    mine = answered.select(F.col("name").alias("own"), F.col("menu").alias("own_menu"), "cuisine")
+    mine = mine.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    shared = F.size(F.array_intersect("menu", "own_menu"))
+    pairs = salted.join(mine, ["cuisine", "salt"]).where("name <> own")
+    scored = pairs.select("own", "cuisine", "name", (shared / (F.size("menu") + F.size("own_menu") - shared)).alias("similarity"))
+    order = Window.partitionBy("own", "cuisine").orderBy(F.desc("similarity"), "name")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    own = asked.withColumnRenamed("name", "own")
+    return own.join(best, ["own", "cuisine"]).select("probe_id", "rank", "name", "similarity")

@@ -365,3 +365,8 @@ def cuisine_similarity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
     _, labelled = _categorical_run(spark, tables_dir)
     probes = similarity_probes(spark, tables_dir)
     return similarity.similar_listings(labelled, probes)
+
+
+def recommend_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each probe, the ten restaurants with the most similar menus."""
+    return similarity.recommendations(listings_raw(spark, tables_dir), similarity_probes(spark, tables_dir))

@@ -1,9 +1,10 @@
 """Secret scan: credentials found by their form, and weak parts found by their company.
 
-Three kinds of span count wherever they stand: assignments to a secret-like name
+Four kinds of span count wherever they stand: assignments to a secret-like name
 (``assign``), cloud access identifiers (``access``) and long hexadecimal strings
-(``hex``). Many credentials come in parts that mean little alone: a client
-identifier, an unlabelled random string, a service address. These weak candidates
+(``hex``), and so does an address with a user and password inside (``login``). Many credentials come in parts that mean little alone: a client
+identifier, an unlabelled random string, a service address. A link to a page is none of
+these. These weak candidates
 are joined within a scope, a paragraph of the text: a secret is reported only when an
 identifier or an address stands in the same paragraph, however far away, and those two
 only when a secret does.
@@ -27,16 +28,24 @@ MASK = "[SECRET]"
 
 _VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _RANDOM = r"A-Za-z0-9+/_=-"
+# A random string mixes digits, capitals and small letters, which words and ruled lines don't.
+_MIXED = r"(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])"
+# Web addresses are passed over as a whole, so no part of one counts as a random string.
+_ADDRESS = r"\b[a-zA-Z][a-zA-Z0-9+.-]{1,20}://[^\s\"'<>]++"
+# Databases and queues, and web addresses of machines: with a port, or an interface by name.
+_SERVICE = r"(?:postgres(?:ql)?|mysql|mongodb|redis|amqps?)://|https?://(?=(?:api|auth|login)[.-]|[^\s/]*/(?:api|oauth)\b|[^\s/:]+:[0-9])"
 # Kind, part of a credential, pattern of a match, fewest characters, the group they are counted in.
 KINDS = [
     ("assign", "secret", r"(?i)(?:password|passwd|secret|token|api_?key)" + _VALUE, 6, 1),
     ("access", "identifier", r"AKIA[A-Z0-9]+", 20, 0),
     ("hex", "secret", r"[0-9a-f]+", 24, 0),
     ("identifier", "identifier", r"(?i)\b(?:client_?id|account_?id|user_?name|login|user)" + _VALUE, 3, 1),
-    ("random", "secret", rf"(?<![{_RANDOM}])[{_RANDOM}]{{32,}}+", 32, 0),
-    ("endpoint", "endpoint", r"\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s\"'<>]+", 10, 0),
+    ("random", "secret", _ADDRESS + rf"|(?<![{_RANDOM}])({_MIXED}[{_RANDOM}]{{32,}}+)", 32, 1),
+    ("endpoint", "endpoint", r"\b(?:" + _SERVICE + r")[^\s\"'<>]+", 10, 0),
+    ("login", "secret", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>/:@]+:[^\s\"'<>/@]+@[^\s\"'<>]+", 10, 0),
 ]
 BASE = ["assign", "access", "hex"]
+ALONE = [*BASE, "login"]  # kinds that count without company
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -87,11 +96,11 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
 
 def _linked(candidates: DataFrame) -> DataFrame:
-    """The base kinds, and the weak candidates with a complementary part in their scope."""
+    """The kinds that count alone, and the weak candidates with a complementary part in their scope."""
     scope = Window.partitionBy("_key", "scope")
     secret = F.col("part") == "secret"
     found = candidates.withColumn("by_secret", F.max(secret).over(scope)).withColumn("by_other", F.max(~secret).over(scope))
-    return found.where(F.col("kind").isin(BASE) | F.when(secret, F.col("by_other")).otherwise(F.col("by_secret")))
+    return found.where(F.col("kind").isin(ALONE) | F.when(secret, F.col("by_other")).otherwise(F.col("by_secret")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,8 @@ END_TOKEN = 50256
 MAX_TOKENS = 1024
 # How this vocabulary's tokenizer splits text into words before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space too long for the tokenizer's own way of splitting.
+_LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 class Vocabulary:
@@ -39,13 +42,24 @@ class Vocabulary:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         special = {"<|endoftext|>": END_TOKEN}
         self._encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._one_word = tiktoken.Encoding("one word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self._special = set(special)
         self._sizes = np.zeros(END_TOKEN + 1, dtype=np.int64)
         for token, rank in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self._sizes[rank] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.asarray(self._encoding.encode(text, allowed_special=self._special), dtype=np.int32)
+        parts, at = [], 0
+        for run in _LONG_GAP.finditer(text):
+            # All of the run is one word but for its last character, which goes with what follows.
+            last = run.end() == len(text) or any(text.startswith(s, run.end()) for s in self._special)
+            end = run.end() if last else run.end() - 1
+            parts += [self._words(text[at : run.start()]), self._one_word.encode_ordinary(text[run.start() : end])]
+            at = end
+        return np.concatenate([np.asarray(p, dtype=np.int32) for p in [*parts, self._words(text[at:])]])
+
+    def _words(self, text: str) -> list[int]:
+        return self._encoding.encode(text, allowed_special=self._special)
 
     def prefixes(self, text: str) -> PrefixCounts:
         return PrefixCounts(self, text)

@@ -19,7 +19,7 @@ def library():
 
 
 def test_counts_equal_the_library(spark, odd_docs, library, store_tables):
-    docs = odd_docs.where("doc_id is null or doc_id <> 25").select("doc_id", "text")
+    docs = odd_docs.select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(30, "a<|endoftext|> b\n\n\n c  d's"), (31, "日本語 ñ \u00a0x\u2003y 12३4")], "doc_id long, text string"))
     got = token_counts.token_report(spark, store_tables(documents=docs)).collect()
     want = Counter((r.doc_id, len((r.text or "").encode()), len(library.encode(r.text or "", add_special_tokens=False).ids)) for r in docs.collect())
@@ -27,6 +27,14 @@ def test_counts_equal_the_library(spark, odd_docs, library, store_tables):
     assert all(r.over_limit == (r.n_tokens > 1024) for r in got)
 
 
+@pytest.mark.parametrize("gap", [" ", "\t", "\n", " \n"])
+@pytest.mark.parametrize("after", ["a b", "", "<|endoftext|>x"])
+def test_very_long_white_space(library, gap, after):
+    text = "b" + gap * (2_000_000 // len(gap)) + after
+    got = vocabulary(default_vocabulary()).encode(text)
+    assert got.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet=" \n\tabcdeé's1.!日<|>", max_size=60), st.integers(0, 60), st.integers(0, 30))
 def test_every_prefix_is_counted_exactly(text, n_chars, budget):

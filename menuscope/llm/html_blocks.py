@@ -16,6 +16,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown.
 HIDDEN_TAGS = frozenset("head iframe noscript object script style svg template textarea title".split())
+# Elements that may stand in a page's head. Any other one ends it, and so does text.
+HEAD_TAGS = frozenset("base head html link meta noscript script style template title".split())
 # Elements that end together with all that is still open inside them.
 CLOSING_TAGS = BLOCK_TAGS | HIDDEN_TAGS
 # Elements that end when another of their kind begins.
@@ -58,7 +60,14 @@ class _Reader(HTMLParser):
             if tag in within:
                 return
 
+    def _end_head(self) -> None:
+        """Close the head if nothing else is open inside it."""
+        if self._open and self._open[-1][0] == "head":
+            self._open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag in BLOCK_TAGS:
             self.flush()
             self._close(("p",), CLOSING_TAGS)
@@ -82,6 +91,8 @@ class _Reader(HTMLParser):
         self._close((tag,), frozenset() if tag in CLOSING_TAGS else BLOCK_TAGS)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not any(tag in HIDDEN_TAGS for tag, _ in self._open):
             self._text.append(data)
             if any(tag == "a" for tag, _ in self._open):

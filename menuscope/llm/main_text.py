@@ -32,7 +32,7 @@ HIDDEN = 16
 LAYOUTS = 2_500
 EPOCHS = 5
 RATE = 0.01
-_TOGETHER = 64
+_BLOCKS = 4_000  # in a batch, padding included, unless a page has more
 
 # Elements that hold an article, and for the other parts of a page: their elements and usual words.
 ARTICLE = ["article", "main", "div .post", "div .entry .content", "div .article .body", "section .story", "div .content", "div .text", "main article"]
@@ -220,10 +220,11 @@ def main_texts(pages: list[str | None], model: BlockLabeller) -> list[str]:
     """The main text of each page: its article's blocks, one per line."""
     blocks = [page_blocks(html) for html in pages]
     texts = [""] * len(pages)
-    # Pages of like length share a batch, so little is padded.
+    # Pages of like length share a batch, so little is padded; a long page has its own.
     order = sorted((i for i in range(len(pages)) if blocks[i]), key=lambda i: len(blocks[i]))
-    for at in range(0, len(order), _TOGETHER):
-        group = order[at : at + _TOGETHER]
+    while order:
+        n = next((n for n in range(1, len(order)) if (n + 1) * len(blocks[order[n]]) > _BLOCKS), len(order))
+        group, order = order[:n], order[n:]
         for i, score in zip(group, model.scores([block_vectors(blocks[i]) for i in group])):
             texts[i] = "\n".join(b.text for b, s in zip(blocks[i], score) if s >= 0.5)
     return texts

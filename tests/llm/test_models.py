@@ -35,7 +35,7 @@ def test_main_text_of_a_page(spark, labeller):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (None, "v", ""), (3, "w", "<p")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = sorted((r.page_id or 0, r.text, r.n_chars) for r in main_text.extract(pages, labeller).collect())
-    assert got[-3:-1] == [(2, "", 0), (3, "", 0)] or got[:1] == [(0, "", 0)]
+    assert [g for g in got if g[0] != 1] == [(0, "", 0), (2, "", 0), (3, "", 0)]
     assert [g for g in got if g[0] == 1] == [(1, article, len(article))] * 2
 
 
@@ -57,6 +57,23 @@ def test_articles_of_real_layouts(spark, small_dir, labeller):
         assert main_text.main_texts([html], labeller) == [want]
 
 
+@pytest.mark.parametrize(
+    "start",
+    ["<html><head><title>x</title>", "<head><meta a=b><style>p{}</style>", "<title>x</title></head>", "<html><head><script>1</script></head>", "<html>", ""],
+)
+def test_head_and_body_tags_may_be_left_out(start):
+    assert [b.text for b in page_blocks(start + "<h1>Hi</h1><p>All <b>text")] == ["Hi", "All text"]
+    assert [b.text for b in page_blocks(start + "bare text<p>more")] == ["bare text", "more"]
+
+
+def test_batches_do_not_change_the_text(spark, small_dir, labeller):
+    pages = [r.html for r in spark.read.parquet(f"{small_dir}/pages.parquet").select("html").limit(40).collect()]
+    pages.append("<body>" + "<ul><li><a>x</a></ul>" * 5_000 + "<article><p>A long story about a long page.</article>")
+    alone = [main_text.main_texts([p], labeller)[0] for p in pages]
+    assert main_text.main_texts(pages, labeller) == alone
+    assert main_text.extract(spark.createDataFrame([], "page_id long, url string, html string"), labeller).count() == 0
+
+
 def test_factorisation_identity():
     model = quality_classifier.FactorisationMachine(3)
     column, value = np.array([5, 9, 700]), np.array([0.5, -1.0, 2.0])

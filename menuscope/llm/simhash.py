@@ -38,6 +38,7 @@ MAX_BITS = 4
 SEED = 42
 LEAF = 256
 _CHUNK = 1 << 16
+_NO_ID = 1 << 62  # nodes from here on stand for fingerprints without an id
 
 
 def text_fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
@@ -110,46 +111,59 @@ def _shard_keys(print_: Column, max_bits: int) -> Column:
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a, b`` that join all distinct fingerprints (column ``fp``) in reach."""
+    """Links ``a, b`` between nodes that join all distinct fingerprints in reach. ``prints``
+    has each fingerprint (``fp``) once, with the ``node`` that stands for it."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held_key, held = None, []
         for batch in batches:
-            key, fp = batch["key"].to_numpy(), batch["fp"].to_numpy().view(np.uint64)
+            key, fp, node = batch["key"].to_numpy(), batch["fp"].to_numpy().view(np.uint64), batch["node"].to_numpy()
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else []
             out = []
             for a, b in zip(starts, [*starts[1:], len(key)]):
                 if key[a] != held_key:
-                    if sum(map(len, held)) > 1:
-                        out += shard_links(np.concatenate(held), max_bits)
+                    out += linked(held)
                     held_key, held = key[a], []
-                held.append(fp[a:b])
+                held.append((fp[a:b], node[a:b]))
             yield links(out)
-        if sum(map(len, held)) > 1:
-            yield links(shard_links(np.concatenate(held), max_bits))
-
-    def links(groups: list[tuple[np.ndarray, np.uint64]]) -> pd.DataFrame:
-        a = [np.empty(0, np.uint64), *(members for members, _ in groups)]
-        b = [np.empty(0, np.uint64), *(np.full(len(members), first) for members, first in groups)]
-        return pd.DataFrame({"a": np.concatenate(a).view(np.int64), "b": np.concatenate(b).view(np.int64)})
-
-    shards = prints.select("fp", F.explode(_shard_keys(F.col("fp"), max_bits)).alias("k")).select(
-        "fp", F.xxhash64("k.pair", "k.x", "k.y").alias("key")
+        yield links(linked(held))
+
+    def linked(shard: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of node arrays for the groups of one shard."""
+        if sum(len(fp) for fp, _ in shard) < 2:
+            return []
+        fp, node = (np.concatenate(x) for x in zip(*shard))
+        order = np.argsort(fp)
+        fp, node = fp[order], node[order]
+        groups = shard_links(fp, max_bits)
+        return [(node[np.searchsorted(fp, m)], np.full(len(m), node[np.searchsorted(fp, first)])) for m, first in groups]
+
+    def links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        none = np.empty(0, np.int64)
+        return pd.DataFrame({"a": np.concatenate([none, *(a for a, _ in pairs)]), "b": np.concatenate([none, *(b for _, b in pairs)])})
+
+    shards = prints.select("fp", "node", F.explode(_shard_keys(F.col("fp"), max_bits)).alias("k")).select(
+        "fp", "node", F.xxhash64("k.pair", "k.x", "k.y").alias("key")
     )
     return shards.repartition("key").sortWithinPartitions("key").mapInPandas(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, digest, fp, component_id`` for every row of ``docs``."""
+    """``doc_id, digest, fp, root, component_id`` for every row of ``docs``.
+
+    A fingerprint is stood for by the smallest id that has it, so the smallest node of a
+    component is its smallest id, and no join has to bring a large component together. One
+    that only rows without id have gets a node above all ids, made from its own bits.
+    """
     rows = written(
         docs.select("doc_id", F.xxhash64("text").alias("digest"), fingerprint("text").alias("fp")), "fingerprints"
     )
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = prints.join(groups, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    member = rooted.select("fp", "root").join(smallest, "root").select("fp", "root", "component_id")
-    return rows.join(member, "fp")
+    spare = F.shiftrightunsigned("fp", 2).bitwiseOR(F.lit(_NO_ID))
+    prints = rows.groupBy("fp").agg(F.min("doc_id").cast("long").alias("id")).select("fp", F.coalesce("id", spare).alias("node"))
+    prints = written(prints, "distinct-fingerprints")
+    member = prints.join(connected_components(near_links(prints, max_bits)), "node", "left")
+    member = member.select("fp", F.coalesce("root", "node").alias("root"))
+    return rows.join(member, "fp").withColumn("component_id", F.when(F.col("root") < _NO_ID, F.col("root")))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:

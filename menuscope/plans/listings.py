@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menuscope.operators import cleaning, history, profiling, unnest
+from menuscope.operators import cleaning, combinations, history, matching, profiling, unnest
 from menuscope.sources import store
 from menuscope.sources.keyed_table import KeyedTable, buckets_for
 from menuscope.sources.tables import LISTINGS_RAW, listings_raw, table_path
@@ -173,6 +173,16 @@ def dish_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unnest.dish_popularity(listings_raw(spark, tables_dir))
 
 
+def dish_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dishes that menus hold together, and how strongly some point to another."""
+    return combinations.dish_combinations(listings_raw(spark, tables_dir))
+
+
+def matching_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurant names that one or two edits turn into each other."""
+    return matching.matching_names(listings_raw(spark, tables_dir))
+
+
 def cuisine_counts_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unnest.cuisine_counts_by_location(listings_raw(spark, tables_dir))
 

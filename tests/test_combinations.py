@@ -71,8 +71,10 @@ def plain_matches(names):
     return [(a, b, e) for a, b in pairs if abs(len(a) - len(b)) <= 2 and (e := edits(a, b)) <= 2]
 
 
+@pytest.mark.parametrize("short", [0, 5, 40])
 @pytest.mark.parametrize("alphabet", ["ab", "aé日"])
-def test_names_of_few_letters(spark, alphabet):
+def test_names_of_few_letters(spark, alphabet, short, monkeypatch):
+    monkeypatch.setattr(matching, "SHORT", short)
     rnd = random.Random(9)
     names = {"".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 9))) for _ in range(250)}
     raw = spark.createDataFrame([(n,) for n in names] + [(f" {n} ",) for n in names] + [(None,), ("  ",)], "name string")

@@ -214,6 +214,7 @@ def k_sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS) -> DataFrame:
                 *[v.alias(c) for c, v in weighted.items()],
             )
         )
+        clusters = store.write_table(clusters, spark, "k_sweep_clusters")
         of_fit = {"k": F.lit(k), "clusters": F.lit(clusters.count()), "cost": F.lit(float(model.summary.trainingCost)), "model": F.lit(path)}
         profiles.append(clusters.withColumns(of_fit))
     return store.write_table(reduce(DataFrame.unionByName, profiles), spark, "k_sweep")

@@ -8,11 +8,15 @@ join output is exactly the answer and no pair of listings is ever formed.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menuscope.functions.text import split_list, trim_spaces
 from menuscope.operators.cleaning import SENTINEL
+from menuscope.operators.features import label_dictionary
+from menuscope.sources import store
 
 
 def similar_listings(labelled: DataFrame, probes: DataFrame) -> DataFrame:
@@ -42,42 +46,89 @@ def names_in_predicted_clusters(labelled: DataFrame, scored: DataFrame) -> DataF
     return members.join(per_cluster, "prediction").select("prediction", "name", "requests")
 
 
-SALTS = 16  # parts that the restaurants of one cuisine are spread over
+GROUP_NAMES = 20_000  # restaurants that one task compares with its share of the probes
+GROUP_PROBES = 500
 MENU_FIELDS = (("c", "cuisine"), ("d", "top_dishes"))
 
 
-def menus(raw: DataFrame) -> DataFrame:
-    """Each restaurant (trimmed name) with its menu: the distinct cuisines and dishes of all
-    its rows, each led by a letter for its field, so equal texts of both fields differ."""
+def menu_elements(raw: DataFrame) -> DataFrame:
+    """``name, element``: the distinct cuisines and dishes over all rows of each restaurant
+    (trimmed name), led by a letter for their field, so equal texts of both fields differ."""
 
     def tokens(letter: str, field: str) -> Column:
         known = F.filter(F.transform(split_list(field), trim_spaces), lambda t: (t != "") & (t != SENTINEL))
         return F.coalesce(F.transform(known, lambda t: F.concat(F.lit(letter), t)), F.array().cast("array<string>"))
 
-    named = raw.select(trim_spaces("name").alias("name"), F.concat(*[tokens(*f) for f in MENU_FIELDS]).alias("menu")).where("name <> ''")
-    return named.groupBy("name").agg(F.array_distinct(F.flatten(F.collect_set("menu"))).alias("menu"))
+    named = raw.select(trim_spaces("name").alias("name"), F.explode(F.concat(*[tokens(*f) for f in MENU_FIELDS])).alias("element"))
+    return named.where("name <> ''").distinct()
+
+
+def _most_similar(asked: pd.DataFrame, menus: pd.DataFrame, most: int) -> pd.DataFrame:
+    """For each asked menu and each of its cuisines, the ``most`` restaurants of that cuisine
+    with the most similar menus. The restaurants are listed by element, so what two menus
+    share is counted along the elements of the asked one."""
+    menus = menus.sort_values("name", ignore_index=True)
+    names, sizes = menus["name"].to_numpy(), menus["menu"].str.len().to_numpy(dtype=np.int64)
+    elements = np.concatenate(menus["menu"].to_list())
+    by_element = np.argsort(elements, kind="stable")
+    elements, holders = elements[by_element], np.repeat(np.arange(len(names)), sizes)[by_element]
+
+    def holding(wanted: np.ndarray) -> list[np.ndarray]:
+        ends = zip(np.searchsorted(elements, wanted, "left"), np.searchsorted(elements, wanted, "right"))
+        return [holders[a:b] for a, b in ends]
+
+    found = []
+    for own, menu, cuisines in zip(asked["name"], asked["menu"], asked["cuisines"]):
+        shared = np.bincount(np.concatenate(holding(menu)), minlength=len(names))
+        similarity = shared / (sizes + len(menu) - shared)
+        for cuisine, candidates in zip(cuisines, holding(cuisines)):
+            scores = similarity[candidates]
+            if len(scores) > most:  # restaurants are in the order of their names, which settles ties
+                least = np.partition(scores, -most)[-most]
+                above = np.flatnonzero(scores > least)
+                kept = np.concatenate([above, np.flatnonzero(scores == least)[: most - len(above)]])
+                candidates, scores = candidates[kept], scores[kept]
+            found.append(pd.DataFrame({"own": own, "cuisine": cuisine, "name": names[candidates], "similarity": scores}))
+    return pd.concat(found)
 
 
 def recommendations(raw: DataFrame, probes: DataFrame, most: int = 10) -> DataFrame:
     """For each probe (probe_id, name, cuisine), the restaurants of that cuisine whose menus
     are most like the probed one's: shared elements divided by all elements of both.
 
-    An index from cuisine to restaurants gives the candidates. A common cuisine has very
-    many, so its entries are spread over ``SALTS`` keys and its probes copied to each. Every
-    task keeps its own best few per probe before these are ranked together. Equal probes are
-    answered once.
+    Restaurants and probed menus are dealt to groups, and every pair of groups meets in one
+    task, which keeps its best few per probe before these are ranked together. Equal probes
+    are answered once.
     """
-    cuisines = F.filter("menu", lambda e: e.startswith("c"))
-    index = menus(raw).select("name", "menu", F.explode(cuisines).alias("cuisine"))
-    salted = index.withColumn("salt", F.pmod(F.xxhash64("name"), F.lit(SALTS)).cast("int"))
-    asked = probes.select("probe_id", trim_spaces("name").alias("name"), F.concat(F.lit("c"), trim_spaces("cuisine")).alias("cuisine"))
-    answered = asked.select("name", "cuisine").distinct().join(index, ["name", "cuisine"])
-    mine = answered.select(F.col("name").alias("own"), F.col("menu").alias("own_menu"), "cuisine")
-    mine = mine.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    shared = F.size(F.array_intersect("menu", "own_menu"))
-    pairs = salted.join(mine, ["cuisine", "salt"]).where("name <> own")
-    scored = pairs.select("own", "cuisine", "name", (shared / (F.size("menu") + F.size("own_menu") - shared)).alias("similarity"))
+    spark = raw.sparkSession
+    elements = store.write_table(menu_elements(raw), spark, "menu_elements")
+    numbers = store.write_table(label_dictionary(elements, "element"), spark, "menu_element_numbers")
+    numbered = elements.join(numbers.select("element", "index"), "element")
+    menus = store.write_table(numbered.groupBy("name").agg(F.collect_list("index").alias("menu")), spark, "menus")
+
+    asked = probes.select("probe_id", trim_spaces("name").alias("name"), F.concat(F.lit("c"), trim_spaces("cuisine")).alias("element"))
+    asked = asked.join(numbers.select("element", F.col("index").alias("cuisine")), "element").select("probe_id", "name", "cuisine")
+    mine = asked.groupBy("name").agg(F.collect_set("cuisine").alias("cuisines")).join(menus, "name")
+    mine = mine.withColumn("cuisines", F.array_intersect("cuisines", "menu")).where(F.size("cuisines") > 0)
+    mine = store.write_table(mine, spark, "probed_menus")
+
+    name_groups = -(-menus.count() // GROUP_NAMES) or 1
+    probe_groups = -(-mine.count() // GROUP_PROBES) or 1
+
+    def grouped(rows: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        return rows.select("*", F.pmod(F.xxhash64("name"), F.lit(n)).cast("int").alias(own), every).groupBy("names", "probes")
+
+    # The probed restaurant is its own best match: one more is kept, then it is left out.
+    best = (
+        grouped(mine, "probes", probe_groups, "names", name_groups)
+        .cogroup(grouped(menus, "names", name_groups, "probes", probe_groups))
+        .applyInPandas(
+            lambda a, m: _most_similar(a, m, most + 1) if len(a) and len(m) else pd.DataFrame(columns=["own", "cuisine", "name", "similarity"]),
+            "own string, cuisine int, name string, similarity double",
+        )
+        .where("name <> own")
+    )
     order = Window.partitionBy("own", "cuisine").orderBy(F.desc("similarity"), "name")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    own = asked.withColumnRenamed("name", "own")
-    return own.join(best, ["own", "cuisine"]).select("probe_id", "rank", "name", "similarity")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return asked.withColumnRenamed("name", "own").join(ranked, ["own", "cuisine"]).select("probe_id", "rank", "name", "similarity")

@@ -41,3 +41,14 @@ def test_one_cuisine_for_all(spark):
     got = similarity.recommendations(raw, probes).collect()
     assert as_bag(got) == as_bag([(p, k, f"R{5 * k:03}", 1.0) for p in (1, 2) for k in range(1, 11)])
     assert similarity.recommendations(raw, probes.limit(0)).count() == 0
+
+
+def test_groups_of_restaurants_and_probes_meet_once(spark, small_dir, monkeypatch):
+    """Many small groups give what one search over all restaurants gives."""
+    raw = listings_raw(spark, small_dir)
+    probes = raw.selectExpr("xxhash64(url, scraped_at) as probe_id", "name", "split(cuisine, ',')[0] as cuisine").distinct().limit(60)
+    probes = spark.createDataFrame(probes.collect(), probes.schema)
+    monkeypatch.setattr(similarity, "GROUP_NAMES", 40)
+    monkeypatch.setattr(similarity, "GROUP_PROBES", 15)
+    want = plain_recommendations(raw.collect(), probes.collect())
+    assert as_bag(similarity.recommendations(raw, probes).collect()) == as_bag(want) and want

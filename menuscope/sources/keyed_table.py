@@ -60,7 +60,9 @@ class KeyedTable:
         if touched:
             merged = combine(stored.unionByName(batch)).withColumn("_bucket", bucket)
             data = store.table_location(self._spark, f"{self._name}_rows")
-            merged.repartition(min(n, len(touched)), "_bucket").write.partitionBy("_bucket").parquet(data)
+            # Few buckets hashed to few tasks would leave some with several whole buckets;
+            # rebalancing splits a large bucket over tasks and files instead.
+            merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(data)
             folders |= {b: f"{data}/_bucket={b}" for b in touched}
             listed = [(-1, str(n)), *folders.items()]
             table = self._spark.createDataFrame(listed, "bucket int, folder string").coalesce(1)

@@ -31,6 +31,17 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Tasks of a few kilobytes, so that a small part of a table is a large one."""
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]

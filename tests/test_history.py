@@ -82,3 +82,10 @@ def test_names_in_every_span(spark, data_dir, folder):
         got = {(r.from_week, r.to_week): r.names for r in listings.distinct_names_by_period(spark, tables).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[k] - n) <= max(1, 0.05 * n) for k, n in want.items())
+
+
+def test_a_large_bucket_of_scrapes_is_written_by_several_tasks(spark, medium_dir, small_tasks):
+    table = KeyedTable(spark, "one_bucket_of_scrapes", "url", 1)
+    scrapes = history.scrapes(listings_raw(spark, medium_dir))
+    got = table.merge(scrapes, history.scrapes)
+    assert len(got.inputFiles()) > 1 and as_bag(got.collect()) == as_bag(scrapes.collect())

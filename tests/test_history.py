@@ -89,3 +89,9 @@ def test_a_large_bucket_of_scrapes_is_written_by_several_tasks(spark, medium_dir
     scrapes = history.scrapes(listings_raw(spark, medium_dir))
     got = table.merge(scrapes, history.scrapes)
     assert len(got.inputFiles()) > 1 and as_bag(got.collect()) == as_bag(scrapes.collect())
+
+
+def test_a_large_bucket_of_listings_is_written_by_several_tasks(spark, medium_dir, small_tasks):
+    current = history.current_listings(listings_raw(spark, medium_dir))
+    got = KeyedTable(spark, "one_bucket_of_listings", "url", 1).merge(current, history.current_listings)
+    assert len(got.inputFiles()) > 1 and as_bag(got.collect()) == as_bag(current.collect())

@@ -86,3 +86,10 @@ def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path):
         jobs.stream_ingest_listing_files,
     ):
         assert as_bag(job(spark, tables).collect()) == as_bag(job(spark, small_dir).collect())
+
+
+def test_a_stream_writes_large_buckets_by_several_tasks(spark, medium_dir, small_tasks):
+    """All urls fall into eight buckets, each too large for one task."""
+    got = jobs.current_listings_stream(spark, medium_dir, "listings_raw.parquet")
+    want = history.current_listings(spark.read.parquet(f"{medium_dir}/listings_raw.parquet"))
+    assert len(got.inputFiles()) > 8 and got.count() == want.count()

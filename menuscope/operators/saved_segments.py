@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ from menuscope.sources import store
 
 LABELLED = ["name", "address", "location", "price", "rating", "location_index", "f_location", "f_price", "f_rating", "prediction"]
 FEATURES = ["f_location", "f_price", "f_rating"]
+CHUNK = 1000  # rows compared with all centres at once
 
 
 @dataclass
@@ -112,20 +115,23 @@ def centres(labelled: DataFrame) -> list[tuple]:
 
 def nearest_centre(rows: DataFrame, found: list[tuple]) -> DataFrame:
     """Append ``prediction`` and its centre ``c_location, c_price, c_rating``: the centre
-    nearest by the features a row has. Without features or centres they are NULL."""
-    kind = "array<struct<prediction:int,c_location:double,c_price:double,c_rating:double>>"
-    centre_list = F.from_json(F.lit("[" + ",".join("[%d,%r,%r,%r]" % c for c in found) + "]"), "array<array<double>>")
-    centre_list = F.transform(
-        centre_list,
-        lambda c: F.struct(
-            F.get(c, F.lit(0)).cast("int").alias("prediction"),
-            *[F.get(c, F.lit(i + 1)).alias(f"c_{n[2:]}") for i, n in enumerate(FEATURES)],
-        ),
-    ).cast(kind)
-
-    def away(c: Column) -> Column:
-        return sum((F.coalesce((F.col(n) - c[f"c_{n[2:]}"]) ** 2, F.lit(0.0)) for n in FEATURES), F.lit(0.0))
-
-    nearest = F.array_min(F.transform(centre_list, lambda c: F.struct(away(c).alias("away"), c.alias("c")))).c
+    nearest by the features a row has, the lower cluster if tied. Without features or centres
+    they are NULL."""
+    kind = "struct<prediction:int,c_location:double,c_price:double,c_rating:double>"
+    places = np.array([c[1:] for c in found], dtype=float).reshape(-1, len(FEATURES))
+    centres = pd.DataFrame(found, columns=["prediction", "c_location", "c_price", "c_rating"])
+
+    @F.pandas_udf(kind)
+    def nearest(location: pd.Series, price: pd.Series, rating: pd.Series) -> pd.DataFrame:
+        points = pd.concat([location, price, rating], axis=1).to_numpy(dtype=float)
+        at = np.zeros(len(points), dtype=np.int64)
+        for start in range(0, len(points), CHUNK):
+            part = points[start : start + CHUNK]
+            away = np.zeros((len(part), len(places)))
+            for i in range(len(FEATURES)):  # a missing value counts for no centre
+                away += np.where(np.isnan(part[:, i, None]), 0.0, (part[:, i, None] - places[:, i]) ** 2)
+            at[start : start + CHUNK] = away.argmin(axis=1)
+        return centres.iloc[at].reset_index(drop=True)
+
     known = F.coalesce(*FEATURES).isNotNull()
-    return rows.withColumn("_c", F.when(known, nearest)).select("*", "_c.*").drop("_c")
+    return rows.withColumn("_c", F.when(known, nearest(*FEATURES)) if found else F.lit(None).cast(kind)).select("*", "_c.*").drop("_c")

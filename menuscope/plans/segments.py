@@ -250,7 +250,7 @@ def segment_incomplete_listings(spark: SparkSession, tables_dir: str) -> DataFra
     raw = listings_raw(spark, tables_dir).select(
         "url", trim_spaces("location").alias("location"), *[v.alias(c) for c, v in numbers.items()]
     )
-    incomplete = raw.where("location is null or price is null or rating is null")
+    incomplete = store.write_table(raw.where("location is null or price is null or rating is null"), spark, "incomplete_listings")
     return saved.nearest_centre(segments.with_features(incomplete), saved.centres(segments.labelled))
 
 

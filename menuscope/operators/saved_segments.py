@@ -58,8 +58,10 @@ class SavedSegments:
 def fit_segments(rows: DataFrame, k: int, scaling: str, name: str, carried: tuple[str, ...] = ()) -> SavedSegments:
     """Segment rows (``location, price, rating`` and texts) and store all that belongs to it.
     The stages and the model are loaded back before they are used, so what labels the rows
-    is what is stored. ``carried`` names further columns for the labelled rows."""
+    is what is stored. ``carried`` names further columns for the labelled rows. The rows are
+    written first, as every step below passes over them and cleaning is dear."""
     spark = rows.sparkSession
+    rows = store.write_table(rows, spark, "segment_training_rows")
     path = store.model_location(spark, name)
     feat.label_dictionary(rows, "location").write.parquet(f"{path}/location_dictionary")
     saved = SavedSegments(spark, path)

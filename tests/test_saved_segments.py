@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from menuscope.operators import clustering as cl
 from menuscope.operators import saved_segments as saved
@@ -124,3 +125,20 @@ def test_a_model_stored_meanwhile_is_not_used(spark, small_dir, monkeypatch):
     known = labelled.select("name", "cuisine", "prediction").distinct()
     both = scored.join(known.withColumnRenamed("prediction", "want"), ["name", "cuisine"])
     assert both.count() > 0 and both.where("prediction <> want").count() == 0
+
+
+def counted(spark, rows, column):
+    """The rows, and a counter of how often one is computed."""
+    passed = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        passed.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(seen, "string").asNondeterministic()(column)), passed
+
+
+def test_a_fit_computes_its_rows_once(spark, small_dir):
+    clean = segments.numeric_training_rows(spark, small_dir)
+    rows, passed = counted(spark, spark.createDataFrame(clean.collect(), clean.schema), "name")
+    assert saved.fit_segments(rows, 3, "l1", "rows_once").labelled.count() == passed.value == clean.count()

@@ -275,10 +275,15 @@ def segment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- categorical segmentation, scoring and lookups ----------------------------
 
 
+def _written_categorical_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The categorical training rows as a table: fitting and labelling pass over them often."""
+    return store.write_table(categorical_training_rows(spark, tables_dir), spark, "categorical_rows")
+
+
 def _categorical_run(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     """Fit the cuisine-and-name segmentation (k=200), save it and write the labelled
     listing-cuisine table; returns the model's path and that table."""
-    rows = categorical_training_rows(spark, tables_dir)
+    rows = _written_categorical_rows(spark, tables_dir)
     model = cl.fit_categorical(rows, CATEGORICAL_K)
     path = store.model_location(spark, "categorical")
     model.save(path)

@@ -142,3 +142,12 @@ def test_a_fit_computes_its_rows_once(spark, small_dir):
     clean = segments.numeric_training_rows(spark, small_dir)
     rows, passed = counted(spark, spark.createDataFrame(clean.collect(), clean.schema), "name")
     assert saved.fit_segments(rows, 3, "l1", "rows_once").labelled.count() == passed.value == clean.count()
+
+
+def test_a_categorical_fit_computes_its_rows_once(spark, small_dir, monkeypatch):
+    raw = listings_raw(spark, small_dir)
+    rows, passed = counted(spark, raw, "cuisine")
+    monkeypatch.setattr(segments, "listings_raw", lambda *_: rows)
+    monkeypatch.setattr(segments, "CATEGORICAL_K", 3)
+    segments.train_categorical(spark, small_dir)
+    assert passed.value == raw.count()

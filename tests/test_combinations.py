@@ -8,6 +8,7 @@ import pytest
 from menuscope.operators import matching
 from menuscope.operators.combinations import dish_combinations
 from menuscope.plans import listings
+from menuscope.sources import store
 from menuscope.sources.tables import listings_raw
 from tests.conftest import as_bag
 
@@ -57,6 +58,17 @@ def test_large_combinations_replace_their_parts(spark):
     assert dish_combinations(raw.limit(0)).count() == 0
 
 
+def test_equal_menus_are_counted_once(spark):
+    """Menus that differ only in rare dishes are equal; combinations grow from one of them."""
+    rows = [(f"u{i}", f"b,a, c,rare {i}") for i in range(300)]
+    raw = spark.createDataFrame(rows, "url string, top_dishes string")
+    folder = f"{store.shared_root(spark)}/tables/dish_sets_held"
+    before = set(store.children(spark, folder))
+    assert as_bag(dish_combinations(raw).collect()) == as_bag(plain_combinations([{"a", "b", "c"}] * 300))
+    first = min(set(store.children(spark, folder)) - before)
+    assert [(list(r.rest), r.n) for r in spark.read.parquet(f"{folder}/{first}").collect()] == [(["a", "b", "c"], 300)]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

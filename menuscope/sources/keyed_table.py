@@ -8,7 +8,8 @@ and a merge that fails changes nothing. One job merges into a table at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,19 @@ def buckets_for(spark: SparkSession, path: str) -> int:
     return max(8, min(MOST_BUCKETS, -(-store.size_of(spark, path) // BUCKET_BYTES)))
 
 
+@contextmanager
+def shuffled_in(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Shuffle in at least so many partitions for a while, so that those of a large table are
+    not larger than those of a small one."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(parts, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class KeyedTable:
     """A table named ``name`` in the shared store, split by ``key`` when first written."""
 
@@ -62,7 +76,8 @@ class KeyedTable:
             data = store.table_location(self._spark, f"{self._name}_rows")
             # Few buckets hashed to few tasks would leave some with several whole buckets;
             # rebalancing splits a large bucket over tasks and files instead.
-            merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(data)
+            with shuffled_in(merged.sparkSession, self._buckets):
+                merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(data)
             folders |= {b: f"{data}/_bucket={b}" for b in touched}
             listed = [(-1, str(n)), *folders.items()]
             table = self._spark.createDataFrame(listed, "bucket int, folder string").coalesce(1)

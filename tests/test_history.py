@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from menuscope.operators import history
 from menuscope.plans import listings
@@ -95,3 +96,16 @@ def test_a_large_bucket_of_listings_is_written_by_several_tasks(spark, medium_di
     current = history.current_listings(listings_raw(spark, medium_dir))
     got = KeyedTable(spark, "one_bucket_of_listings", "url", 1).merge(current, history.current_listings)
     assert len(got.inputFiles()) > 1 and as_bag(got.collect()) == as_bag(current.collect())
+
+
+def test_a_large_table_is_combined_in_more_partitions(spark, small_tasks):
+    """As many as it has buckets, however few the session asks for."""
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("url"), F.lit(-1).alias("part"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def where_combined(df):
+        return df.groupBy("url").agg(F.max("part").alias("part")).withColumn("part", F.spark_partition_id())
+
+    got = KeyedTable(spark, "test_partitions", "url", 40).merge(rows, where_combined)
+    assert got.count() == 2000 and got.select("part").distinct().count() == 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -93,3 +93,12 @@ def test_a_stream_writes_large_buckets_by_several_tasks(spark, medium_dir, small
     got = jobs.current_listings_stream(spark, medium_dir, "listings_raw.parquet")
     want = history.current_listings(spark.read.parquet(f"{medium_dir}/listings_raw.parquet"))
     assert len(got.inputFiles()) > 8 and got.count() == want.count()
+
+
+def test_a_stream_merges_a_large_table_in_more_partitions(spark, medium_dir, small_tasks, tmp_path, monkeypatch):
+    """As many as the table has buckets; the votes show here where a row was combined."""
+    current = history.current_listings
+    monkeypatch.setattr(jobs, "buckets_for", lambda *_: 40)
+    monkeypatch.setattr(history, "current_listings", lambda rows: current(rows).withColumn("votes", F.spark_partition_id().cast("string")))
+    spark.read.parquet(f"{medium_dir}/listings_raw.parquet").coalesce(1).write.parquet(f"{tmp_path}/in")
+    assert jobs.current_listings_stream(spark, f"{tmp_path}/in").select("votes").distinct().count() == 40

@@ -291,7 +291,10 @@ def _categorical_run(spark: SparkSession, tables_dir: str) -> tuple[str, DataFra
     n_c, n_n = model.n_cuisines, model.n_names
     c_width, c_pos = feat.one_hot_position(F.col("cuisine_index"), F.lit(n_c))
     _, n_pos = feat.one_hot_position(F.col("name_index"), F.lit(n_n))
-    labelled = model.transform(rows).select(
+    # Equal rows share a label, so each is labelled once and then repeated.
+    equal = rows.groupBy("name", "cuisine").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    repeated = model.transform(equal).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    labelled = repeated.select(
         "name",
         "cuisine",
         "cuisine_index",

@@ -12,6 +12,7 @@ from menuscope.operators import saved_segments as saved
 from menuscope.plans import segments
 from menuscope.sources import store
 from menuscope.sources.tables import listings_raw
+from tests.conftest import as_bag
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -151,3 +152,14 @@ def test_a_categorical_fit_computes_its_rows_once(spark, small_dir, monkeypatch)
     monkeypatch.setattr(segments, "CATEGORICAL_K", 3)
     segments.train_categorical(spark, small_dir)
     assert passed.value == raw.count()
+
+
+def test_equal_categorical_rows_are_labelled_once(spark, small_dir, monkeypatch):
+    given = []
+    transform = cl.CategoricalModel.transform
+    monkeypatch.setattr(cl.CategoricalModel, "transform", lambda model, rows: given.append(rows) or transform(model, rows))
+    segments.categorical_cluster_report(spark, small_dir)
+    rows = segments.categorical_training_rows(spark, small_dir)
+    assert given[0].count() == rows.distinct().count() < rows.count()
+    labelled = store.read_stored_table(spark, "categorical_labels")
+    assert as_bag(labelled.select("name", "cuisine").collect()) == as_bag(rows.collect())

@@ -22,6 +22,9 @@ ColumnOrName = Union[Column, str]
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # The same, with an optional exponent.
 DECIMAL_OR_EXPONENT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# The same, and ``NaN``, with outer white space.
+PADDED_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+PADDED_NAN_PATTERN = r"^\s*NaN\s*\z"
 # Optionally signed integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -42,14 +45,14 @@ def is_decimal(c: ColumnOrName, exponent: bool = True) -> Column:
 
 
 def parse_double(c: ColumnOrName) -> Column:
-    """Text to double: decimal or exponent notation after outer white space is
-    removed; ``NaN`` gives NaN; anything else (``Invalid``, ``-``, ``1,200``,
-    NULL) gives NULL."""
-    t = strip_white_space(c)
-    return (
-        F.when(t == F.lit("NaN"), F.lit(float("nan")))
-        .when(is_decimal(t), t.try_cast(T.DoubleType()))
-        .otherwise(F.lit(None).cast(T.DoubleType()))
+    """Text to double: decimal or exponent notation, outer white space ignored; ``NaN``
+    gives NaN; anything else (``Invalid``, ``-``, ``1,200``, NULL) gives NULL.
+
+    Every listing passes through here, so a number is matched once and never rewritten:
+    the cast ignores outer white space itself."""
+    t = _col(c)
+    return F.when(t.rlike(PADDED_NUMBER_PATTERN), t.try_cast(T.DoubleType())).when(
+        t.rlike(PADDED_NAN_PATTERN), F.lit(float("nan"))
     )
 
 

@@ -49,7 +49,9 @@ def clean_listings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         parse_double("rating").alias("rating"),
         *[F.col(k) for k in keep],
     )
-    return parsed.where(_usable(F.col("price")) & _usable(F.col("rating")))
+    # Only NaN is above infinity. One comparison, as each one parses the text again.
+    greatest = F.lit(float("inf"))
+    return parsed.where((F.col("price") <= greatest) & (F.col("rating") <= greatest))
 
 
 def listing_rejects(raw: DataFrame) -> DataFrame:
